@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagebook import config
-from vintagebook.functions.dates import calendar_months, month_start
+from vintagebook.functions.dates import month_start
 
 BAND_DELINQUENT = {config.BAND_30_150: "delinquent_30_150",
                    config.BAND_8_90: "delinquent_8_90"}
@@ -40,7 +40,7 @@ def cohort_age_sums(enriched: DataFrame, by: tuple[str, ...] = (),
             F.sum("balance").cast(config.SUM_TYPE).alias("exposure"),
             F.sum("balance_30_150").cast(config.SUM_TYPE).alias("delinquent_30_150"),
             F.sum("balance_8_90").cast(config.SUM_TYPE).alias("delinquent_8_90"),
-            F.count("*").alias("operations"),
+            F.sum("operations").cast("bigint").alias("operations"),
             F.max("close_date").alias("max_close"),
         )
     )
@@ -163,7 +163,7 @@ def cohort_totals(enriched: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return (enriched.where(F.col("cohort").isNotNull())
             .groupBy(*by, "cohort")
             .agg(F.sum("balance").cast(config.SUM_TYPE).alias("total_balance"),
-                 F.count("*").alias("operations")))
+                 F.sum("operations").cast("bigint").alias("operations")))
 
 
 def attach_as_of(enriched: DataFrame, by: tuple[str, ...] = ("unit",)) -> DataFrame:
@@ -204,5 +204,24 @@ def closing_month_summary(enriched: DataFrame) -> DataFrame:
     )
 
 
-def months_between_calendar(start: Column, end: Column) -> Column:
-    return calendar_months(start, end)
+def condense(enriched: DataFrame,
+             by: tuple[str, ...] = ("unit", "channel", "branch"),
+             max_age: int = config.MAX_AGE) -> DataFrame:
+    """Fact rows condensed to one row per (by..., cohort, age), in the shape
+    of enriched rows: ``balance`` and the band balances are sums,
+    ``operations`` the row count and ``close_date`` the latest closing date.
+
+    Every report step sums ``operations`` instead of counting rows, so the
+    condensed table answers them exactly as the fact rows would, while
+    being bounded by the dimension cardinalities rather than the row count.
+    Ages outside 0..max_age are kept together as a null age.
+    """
+    sums = cohort_age_sums(enriched, by, max_age)
+    return sums.select(
+        *by, "cohort", "age",
+        F.col("exposure").alias("balance"),
+        F.col("delinquent_30_150").alias("balance_30_150"),
+        F.col("delinquent_8_90").alias("balance_8_90"),
+        "operations",
+        F.col("max_close").alias("close_date"),
+    )
