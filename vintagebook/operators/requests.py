@@ -42,7 +42,8 @@ def selection_entries(requests: DataFrame) -> DataFrame:
 
 def request_selection_check(requests: DataFrame, known: DataFrame) -> DataFrame:
     """Entries that name a value absent from the known (dimension, value)s."""
-    return selection_entries(requests).join(known, ["dimension", "value"], "left_anti")
+    return (selection_entries(requests).join(known, ["dimension", "value"], "left_anti")
+            .select("id_solicitud", "dimension", "value"))
 
 
 def batch_request_cells(window_rows: DataFrame, requests: DataFrame,

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from vintagebook import config
 from vintagebook.operators import cells, explore, forecast, ranking, report, requests, selection
+from vintagebook.plans import common
+from vintagebook.plans import report as report_sql
+from vintagebook.plans import risk as risk_sql
 from vintagebook.plans.common import enriched
 from vintagebook.plans.risk import risk_report
 from vintagebook.session import fresh_dir
@@ -150,3 +153,52 @@ def request_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request entries naming values absent from the current window."""
     known = selection.dimension_values(selection.latest_cohorts(enriched(spark, tables_dir)))
     return requests.request_selection_check(read_requests(spark, tables_dir), known)
+
+
+# Reference SQL (DuckDB), compared with the jobs by the tests.
+ENTRY_VINTAGE_TRIANGLES_SQL = report_sql.VINTAGE_REPORT_SQL
+ENTRY_BRANCH_RISK_SQL = risk_sql.BRANCH_RISK_REPORT_SQL.replace(
+    "\nSELECT rk.unit, rk.band, rank,", ",\nbr AS (SELECT rk.unit, rk.band, rank,", 1) + """),
+ends AS (SELECT unit, band, count(*) AS n, arg_min(branch, rank) AS worst_branch,
+           arg_min(rate, rank) AS worst_rate, arg_max(branch, rank) AS best_branch,
+           arg_max(rate, rank) AS best_rate, any_value(forecast) AS forecast,
+           any_value(forecast_month) AS forecast_month FROM br GROUP BY unit, band)
+SELECT unit, band, CAST(n AS BIGINT) AS ranked_branches, worst_branch, worst_rate,
+  best_branch, best_rate, forecast, forecast_month FROM ends"""
+
+_REQ = "WITH " + common.WINDOW_ROWS_SQL + f""",
+req AS (SELECT id_solicitud, list_transform(uens, lambda x: upper(trim(x, {common._WS}))) AS units,
+          origenes AS channels, sucursales AS branches,
+          coalesce(banda, '30-150') AS band FROM report_requests)"""
+
+BATCH_REQUEST_REPORTS_SQL = _REQ + ",\n" + common.AGES_SQL + f""",
+m AS (SELECT req.id_solicitud, req.band, w.* FROM req JOIN w
+      ON (req.units IS NULL OR list_contains(req.units, w.unit))
+     AND (req.channels IS NULL OR list_contains(req.channels, w.channel))
+     AND (req.branches IS NULL OR list_contains(req.branches, w.branch))),
+ao AS (SELECT id_solicitud, max(close_date) AS as_of FROM m GROUP BY id_solicitud),
+g AS (SELECT DISTINCT id_solicitud, band, cohort FROM m),
+s AS (SELECT id_solicitud, cohort, age, sum(balance) AS ex,
+        sum(CASE WHEN band = '30-150' THEN balance_30_150 ELSE balance_8_90 END) AS d
+      FROM m WHERE age BETWEEN 0 AND 24 GROUP BY ALL),
+c AS (SELECT g.id_solicitud, g.band, g.cohort, ages.age, ao.as_of,
+        CAST(coalesce(s.ex, 0) AS DECIMAL(38,2)) AS exposure,
+        CAST(coalesce(s.d, 0) AS DECIMAL(38,2)) AS delinquent
+      FROM g CROSS JOIN ages JOIN ao ON ao.id_solicitud = g.id_solicitud
+      LEFT JOIN s ON s.id_solicitud = g.id_solicitud AND s.cohort = g.cohort AND s.age = ages.age),
+o AS (SELECT *, coalesce(CAST(cohort + to_months(age) AS DATE)
+                 <= CAST(date_trunc('month', as_of) AS DATE), false) AS observable FROM c)
+SELECT id_solicitud, band, cohort, age, exposure,
+  CASE WHEN observable THEN {common.sql_rate('delinquent', 'exposure')} END AS rate,
+  observable, as_of FROM o"""
+
+REQUEST_SELECTION_CHECK_SQL = _REQ + """,
+known AS (SELECT DISTINCT 'unit' AS dimension, unit AS value FROM w
+          UNION SELECT DISTINCT 'channel', channel FROM w
+          UNION SELECT DISTINCT 'branch', branch FROM w),
+ent AS (SELECT DISTINCT id_solicitud, dimension, value FROM (
+          SELECT id_solicitud, 'unit' AS dimension, unnest(units) AS value FROM req
+          UNION ALL SELECT id_solicitud, 'channel', unnest(channels) FROM req
+          UNION ALL SELECT id_solicitud, 'branch', unnest(branches) FROM req))
+SELECT * FROM ent WHERE NOT EXISTS (
+  SELECT 1 FROM known k WHERE k.dimension = ent.dimension AND k.value = ent.value)"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vintagebook import config
 from vintagebook.functions import amounts, dates, text
 from vintagebook.operators import enrich
+from vintagebook.plans import common
 from vintagebook.plans.common import enriched, window_rows
 from vintagebook.session import fresh_dir
 from vintagebook.sources.tables import read_snapshots
@@ -122,3 +123,25 @@ def latest_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the 24 latest cohorts."""
     return window_rows(spark, tables_dir).select(
         "numero_credito", "archivo", "unit", "branch", "channel", "cohort", "age", "balance")
+
+
+# Reference SQL (DuckDB), compared with the jobs by the tests.
+_E = "WITH " + common.ENRICHED_SNAPSHOTS_SQL + "\n"
+_B = "WITH " + common.PARSED_SNAPSHOTS_SQL + "\n"
+NORMALIZE_DIMENSIONS_SQL = _B + "SELECT numero_credito, archivo, unit, branch, origin FROM b"
+PARSE_OPEN_DATES_SQL = _B + "SELECT numero_credito, archivo, mes_apertura, open_date FROM b"
+PARSE_CLOSE_DATES_SQL = _B + "SELECT numero_credito, archivo, fecha_cierre, close_date FROM b"
+COERCE_BALANCES_SQL = _B + "SELECT numero_credito, archivo, saldo_capital_total, balance FROM b"
+ASSIGN_COHORT_SQL = _E + "SELECT numero_credito, archivo, open_date, cohort FROM e"
+MONTHS_ON_BOOK_SQL = _E + "SELECT numero_credito, archivo, cohort, close_date, age FROM e"
+CLASSIFY_CHANNEL_SQL = _E + "SELECT numero_credito, archivo, origin, channel FROM e"
+FLAG_DELINQUENCY_SQL = _E + "SELECT numero_credito, archivo, bucket, is_30_150, is_8_90 FROM e"
+DELINQUENT_BALANCES_SQL = _E + (
+    "SELECT numero_credito, archivo, balance, balance_30_150, balance_8_90, operations FROM e")
+ENRICHED_SQL = _E + "SELECT * FROM e"
+DROP_UNDATED_SQL = _E + "SELECT * FROM e WHERE cohort IS NOT NULL"
+FILTER_UNIT_SQL = _E + "SELECT * FROM e WHERE unit = 'SOLIDAR'"
+FILTER_PORTFOLIO_SQL = _E + (
+    "SELECT * FROM e WHERE unit IN ('PR', 'SOLIDAR') AND channel IN ('Digital')")
+LATEST_COHORTS_SQL = "WITH " + common.WINDOW_ROWS_SQL + (
+    "\nSELECT numero_credito, archivo, unit, branch, channel, cohort, age, balance FROM w")

@@ -12,6 +12,7 @@ the merge replaces whole groups, so replays are harmless.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,8 +58,14 @@ def keyed_merge(store: VersionedTable, keys: tuple[str, ...]):
             if batch.isEmpty():
                 return
             prev = store.read()
-            merged = batch if prev is None else (
-                prev.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch))
+            if prev is None:
+                merged = batch
+            else:
+                changed = batch.select(*keys)
+                # Null-safe, so groups with a null key (such as a null age) are replaced too.
+                same = [prev[k].eqNullSafe(changed[k]) for k in keys]
+                kept = prev.join(changed, reduce(lambda a, b: a & b, same), "left_anti")
+                merged = kept.unionByName(batch)
             store.write(merged, batch_id)
         finally:
             batch.unpersist()
