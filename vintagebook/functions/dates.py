@@ -10,9 +10,10 @@ from vintagebook.functions.text import strip
 
 BLANK_DATES = ("", "nan", "NaN")
 SERIAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-# A date in one of the accepted layouts, optionally followed by a clock time.
-DATE_TIME_PATTERN = (r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
-                     r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$")
+# Dates in the accepted layouts, optionally followed by a clock time.
+TIME_SUFFIX = r"( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+ISO_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + TIME_SUFFIX
+SLASH_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}" + TIME_SUFFIX
 
 
 def is_blank_date(text: Column) -> Column:
@@ -21,14 +22,26 @@ def is_blank_date(text: Column) -> Column:
     return s.isNull() | s.isin(*BLANK_DATES)
 
 
-def parse_mixed_date(text: Column,
-                     formats: tuple[str, ...] = config.DATE_FORMATS) -> Column:
+def _calendar_date(y: Column, m: Column, d: Column) -> Column:
+    """The date y-m-d when it is a real calendar date, else null.
+
+    Checked arithmetically so that no invalid date is ever constructed.
+    """
+    month_ok = (m >= 1) & (m <= 12)
+    first = F.make_date(y, F.when(month_ok, m), F.lit(1))
+    day_ok = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
+    return F.when(month_ok & day_ok, F.make_date(y, m, d))
+
+
+def parse_mixed_date(text: Column) -> Column:
     """Parse an Excel serial or a text date; anything unreadable gives null.
 
     A plain unsigned number above 1000 and at most 132320 is a serial day
     count from 1899-12-30 (its fraction, a time of day, is dropped). Other
-    text must be a date in one of ``formats``, tried in order, optionally
-    followed by ``HH:mm:ss``; the first real calendar date wins.
+    text must be ``yyyy-MM-dd``, ``MM/dd/yyyy`` or ``dd/MM/yyyy``, tried in
+    that order, optionally followed by ``HH:mm:ss``; the first real calendar
+    date wins. Validation is a regular expression plus date arithmetic, so
+    rejected values cost no exception.
     """
     s = strip(text)
     serial = s.try_cast("double")
@@ -36,12 +49,18 @@ def parse_mixed_date(text: Column,
         (serial > config.EXCEL_SERIAL_MIN_EXCLUSIVE) & (serial <= config.EXCEL_SERIAL_MAX),
         F.date_add(F.lit(config.EXCEL_EPOCH).cast("date"), F.floor(serial).cast("int")),
     )
-    date_part = F.regexp_extract(s, DATE_TIME_PATTERN, 1)
-    from_text = F.coalesce(*[F.try_to_date(date_part, fmt) for fmt in formats])
+
+    def num(start: int, length: int) -> Column:
+        return F.substring(s, start, length).cast("int")
+
+    iso = _calendar_date(num(1, 4), num(6, 2), num(9, 2))
+    month_first = _calendar_date(num(7, 4), num(1, 2), num(4, 2))
+    day_first = _calendar_date(num(7, 4), num(4, 2), num(1, 2))
     return (
         F.when(s.isNull() | s.isin(*BLANK_DATES), F.lit(None).cast("date"))
         .when(s.rlike(SERIAL_PATTERN), from_serial)
-        .when(s.rlike(DATE_TIME_PATTERN), from_text)
+        .when(s.rlike(ISO_PATTERN), iso)
+        .when(s.rlike(SLASH_PATTERN), F.coalesce(month_first, day_first))
     )
 
 

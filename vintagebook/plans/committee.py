@@ -19,7 +19,7 @@ from vintagebook.operators import cells, explore, forecast, ranking, report, req
 from vintagebook.plans import common
 from vintagebook.plans import report as report_sql
 from vintagebook.plans import risk as risk_sql
-from vintagebook.plans.common import enriched
+from vintagebook.plans.common import condensed, enriched
 from vintagebook.plans.risk import risk_report
 from vintagebook.session import fresh_dir
 from vintagebook.sources.tables import read_requests
@@ -145,13 +145,13 @@ def committee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The masked triangle cells of every saved request."""
-    window = selection.latest_cohorts(enriched(spark, tables_dir))
+    window = selection.latest_cohorts(condensed(spark, tables_dir))
     return requests.batch_request_cells(window, read_requests(spark, tables_dir))
 
 
 def request_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request entries naming values absent from the current window."""
-    known = selection.dimension_values(selection.latest_cohorts(enriched(spark, tables_dir)))
+    known = selection.dimension_values(selection.latest_cohorts(condensed(spark, tables_dir)))
     return requests.request_selection_check(read_requests(spark, tables_dir), known)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagebook import config
 from vintagebook.functions.text import WHITESPACE
-from vintagebook.operators import enrich, selection
+from vintagebook.operators import cells, enrich, selection
+from vintagebook.session import shared_dir
 from vintagebook.sources.tables import read_snapshots
 
 
@@ -15,10 +16,23 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_snapshots(read_snapshots(spark, tables_dir))
 
 
+def condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact rows condensed per (unit, channel, branch, cohort, age).
+
+    One scan of the snapshot table and one aggregation with map-side
+    combining; the result, bounded by the dimension cardinalities, is
+    checkpointed to the shared folder so the report steps built on it never
+    rescan the facts, and a lost executor never forces a rescan either.
+    Every aggregate job reads this instead of the fact rows.
+    """
+    shared_dir(spark)
+    return cells.condense(enriched(spark, tables_dir)).checkpoint(eager=True)
+
+
 def window_rows(spark: SparkSession, tables_dir: str,
                 n: int = config.WINDOW_COHORTS) -> DataFrame:
-    """Enriched rows of the ``n`` latest cohorts of the whole table."""
-    return selection.latest_cohorts(enriched(spark, tables_dir), n)
+    """Condensed rows of the ``n`` latest cohorts of the whole table."""
+    return selection.latest_cohorts(condensed(spark, tables_dir), n)
 
 
 def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagebook import config
 from vintagebook.functions import amounts, dates, text
-from vintagebook.operators import enrich
+from vintagebook.operators import enrich, selection
 from vintagebook.plans import common
-from vintagebook.plans.common import enriched, window_rows
+from vintagebook.plans.common import enriched
 from vintagebook.session import fresh_dir
 from vintagebook.sources.tables import read_snapshots
 
@@ -121,7 +121,7 @@ def filter_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the 24 latest cohorts."""
-    return window_rows(spark, tables_dir).select(
+    return selection.latest_cohorts(enriched(spark, tables_dir)).select(
         "numero_credito", "archivo", "unit", "branch", "channel", "cohort", "age", "balance")
 
 
