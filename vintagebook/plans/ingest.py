@@ -28,10 +28,14 @@ class WorkbookIngest:
         self.loaded_path = os.path.join(out_dir, "loaded_files")
 
     def _loaded(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.loaded_path)
-        except Exception:
+        if not self._exists(self.loaded_path):
             return None
+        return self.spark.read.schema("path string").parquet(self.loaded_path)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def ingest(self, files: DataFrame) -> None:
         loaded = self._loaded()
@@ -39,7 +43,7 @@ class WorkbookIngest:
             files = files.join(loaded.select("path"), "path", "left_anti")
         staged = fresh_dir(self.spark, "decoded")
         workbooks.decode_workbooks(files).write.partitionBy("kind").parquet(staged)
-        decoded = self.spark.read.parquet(staged)
+        decoded = self.spark.read.schema(workbooks.PARSED_SCHEMA).parquet(staged)
         workbooks.workbook_rows(decoded).write.mode("append").parquet(self.raw_path)
         workbooks.bad_files(decoded).write.mode("append").parquet(self.quarantine_path)
         # Recording the files last makes a rerun after a failure redo them;
@@ -48,11 +52,12 @@ class WorkbookIngest:
 
     def rows(self) -> DataFrame:
         """The raw table, one row per (path, row_number)."""
-        raw = self.spark.read.parquet(self.raw_path)
+        raw = self.spark.read.schema(workbooks.ROW_SCHEMA).parquet(self.raw_path)
         return raw.dropDuplicates(["path", "row_number"]).select(*workbooks.ROW_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path).dropDuplicates(["path"])
+        bad = self.spark.read.schema(workbooks.BAD_SCHEMA).parquet(self.quarantine_path)
+        return bad.dropDuplicates(["path"])
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,6 +39,9 @@ PARSED_SCHEMA = (
     + ", cargado_en timestamp, reason string"
 )
 ROW_COLUMNS = ("path", "row_number", "numero_credito", *TEXT_COLUMNS, "cargado_en")
+ROW_SCHEMA = ("path string, row_number int, numero_credito bigint, "
+              + ", ".join(f"{c} string" for c in TEXT_COLUMNS) + ", cargado_en timestamp")
+BAD_SCHEMA = "path string, cargado_en timestamp, reason string"
 
 
 class WorkbookError(Exception):
