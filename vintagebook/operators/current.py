@@ -57,11 +57,20 @@ def merge_current(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
     return reduce_current(current.select(*CURRENT_COLUMNS).unionByName(incoming))
 
 
-def latest_snapshot_per_loan(current_enriched: DataFrame) -> DataFrame:
-    """Each loan's row at its greatest closing date."""
-    cols = ("close_date", "unit", "branch", "channel", "cohort", "age", "bucket",
-            "balance", "archivo")
-    last = (current_enriched.where(F.col("close_date").isNotNull())
-            .groupBy("numero_credito")
-            .agg(F.max_by(F.struct(*cols), "close_date").alias("r")))
-    return last.select("numero_credito", *[F.col(f"r.{c}").alias(c) for c in cols])
+def latest_raw_per_loan(raw: DataFrame) -> DataFrame:
+    """Each loan's current row at its greatest readable closing date.
+
+    The current row of the latest closing date is the maximum over
+    (closing date, load time, file, ...) of all the loan's dated rows, so
+    one aggregation per loan — one shuffle, combined map-side — gives it
+    without first building the whole current table.
+    """
+    dated, _ = split_dated(raw)
+    best = F.max(F.struct("close_date", *_PAYLOAD)).alias("r")
+    return (dated.groupBy("numero_credito").agg(best)
+            .select("numero_credito", *[F.col(f"r.{c}").alias(c) for c in ("close_date", *_PAYLOAD)])
+            .select(*CURRENT_COLUMNS))
+
+
+LATEST_COLUMNS = ("numero_credito", "close_date", "unit", "branch", "channel", "cohort", "age",
+                  "bucket", "balance", "archivo")

@@ -51,6 +51,7 @@ class IncrementalEnrich:
             return 0
         rows = raw.join(new_loads, list(LOAD_KEY), "left_semi")
         (enrich.enrich_snapshots(rows).withColumn("_run", F.lit(run_id))
+         .hint("rebalance", "cohort")
          .write.mode("append").partitionBy("cohort").parquet(self.data_path))
         new_loads.withColumn("_run", F.lit(run_id)).write.mode("append").parquet(self.ledger_path)
         return n

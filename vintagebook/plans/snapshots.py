@@ -95,7 +95,11 @@ def enrich_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_enriched(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).partitionBy("cohort").parquet(path)
+    """Write partitioned by cohort. The rebalance hint lets adaptive
+    execution split a hot cohort over several tasks and merge small ones,
+    so files stay near the advisory size instead of one per task and
+    cohort."""
+    df.hint("rebalance", "cohort").write.mode(mode).partitionBy("cohort").parquet(path)
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
