@@ -34,22 +34,26 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only a local-mode session
-    without one gets a fresh private folder, so that jobs also run in tests.
+    It is the cluster's ``spark.checkpoint.dir``. A local-mode session
+    without one gets a fresh private folder (set as its checkpoint folder),
+    so that jobs also run in tests; elsewhere the setting is required.
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or _LOCAL_DIRS.get(sc.applicationId)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_DIRS[sc.applicationId] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run."""
     base = shared_dir(spark)
