@@ -118,3 +118,20 @@ def test_condensed_rows_answer_like_fact_rows(book):
     ra = ranking.rank_branches(selection.latest_cohorts(book)).collect()
     rb = ranking.rank_branches(selection.latest_cohorts(condensed)).collect()
     assert sorted(ra, key=str) == sorted(rb, key=str)
+
+
+def test_month_headings(book):
+    matrix = cells.rate_matrix(cells.vintage_rates(enrich.filter_unit(book, "PR")))
+    labelled = cells.month_headings(matrix, D(2024, 4, 30))
+    assert "2024-04 (30-150)" in labelled.columns and "2024-03 (8-90)" in labelled.columns
+    assert "2022-04 (30-150)" in labelled.columns
+    row = labelled.where(F.col("cohort") == D(2024, 1, 1)).first()
+    assert row["2024-03 (30-150)"] == 20.0
+
+
+def test_missing_columns_are_named(spark):
+    from vintagebook.sources.tables import MissingColumnsError
+    raw = spark.createDataFrame(RAW, SCHEMA).drop("bucket", "origen")
+    with pytest.raises(MissingColumnsError) as err:
+        enrich.enrich_snapshots(raw)
+    assert "origen" in str(err.value) and "bucket" in str(err.value)

@@ -53,9 +53,6 @@ EXCEL_EPOCH = "1899-12-30"
 EXCEL_SERIAL_MIN_EXCLUSIVE = 1000
 EXCEL_SERIAL_MAX = 132320
 
-# Text date layouts tried in order after serials (Spark datetime patterns).
-DATE_FORMATS: tuple[str, ...] = ("yyyy-MM-dd", "MM/dd/yyyy", "dd/MM/yyyy")
-
 # Raw snapshot columns, as delivered in the closing files.
 RAW_COLUMNS: tuple[str, ...] = (
     "numero_credito", "uen", "nombre_sucursal", "origen", "mes_apertura",

@@ -189,6 +189,24 @@ def rate_matrix(rates: DataFrame, by: tuple[str, ...] = (),
                        F.col("total_operations").alias("operations"), *names)
 
 
+def month_headings(matrix: DataFrame, as_of, max_age: int = config.MAX_AGE) -> DataFrame:
+    """Rename a rate matrix's age columns to month headings, ``yyyy-MM
+    (band)``, counting back from ``as_of`` (a date the caller supplies, so
+    the plan does not depend on the data). The heading is not the month a
+    cell was observed; it is the month ``age`` months before as-of.
+    """
+    import datetime as dt
+    first = dt.date(as_of.year, as_of.month, 1)
+    renamed = matrix
+    for age in range(max_age + 1):
+        months = first.year * 12 + first.month - 1 - age
+        label = f"{months // 12:04d}-{months % 12 + 1:02d}"
+        for band in config.BANDS:
+            old = f"rate_{band.replace('-', '_')}_age_{age}"
+            renamed = renamed.withColumnRenamed(old, f"{label} ({band})")
+    return renamed
+
+
 def closing_month_summary(enriched: DataFrame) -> DataFrame:
     """Portfolio size and delinquency per closing month, over every row."""
     sums = (enriched.where(F.col("close_date").isNotNull())

@@ -117,3 +117,21 @@ def filter_portfolio(enriched: DataFrame, units=None, channels=None,
         values = list(values)
         cond = cond & (F.col(name).isin(*values) if values else F.lit(False))
     return enriched.where(cond)
+
+
+def spread_by_age(enriched: DataFrame, max_age: int = config.MAX_AGE) -> DataFrame:
+    """Add, per row, its balance, 30-150 and 8-90 balances spread over one
+    column per age 0..max_age (``balance_age_<n>``, ``balance_30_150_age_<n>``,
+    ``balance_8_90_age_<n>``): the row's own age holds the amount, every
+    other age 0. Rows with a null or out-of-range age get zeros throughout.
+
+    This is the wide per-row layout for export to spreadsheet users; the
+    vintage aggregations group by ``age`` instead of summing these columns.
+    """
+    zero = F.lit(0).cast(config.AMOUNT_TYPE)
+    spread = [
+        F.when(F.col("age") == n, F.col(measure)).otherwise(zero).alias(f"{measure}_age_{n}")
+        for measure in ("balance", "balance_30_150", "balance_8_90")
+        for n in range(max_age + 1)
+    ]
+    return enriched.select("*", *spread)

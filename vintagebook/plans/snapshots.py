@@ -106,6 +106,11 @@ def read_enriched(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*enrich.ENRICHED_COLUMNS)
 
 
+def spread_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows with their three measures spread over ages 0..24."""
+    return enrich.spread_by_age(enriched(spark, tables_dir))
+
+
 def drop_undated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched rows that have a cohort."""
     return enrich.drop_undated(enriched(spark, tables_dir))
@@ -149,3 +154,6 @@ FILTER_PORTFOLIO_SQL = _E + (
     "SELECT * FROM e WHERE unit IN ('PR', 'SOLIDAR') AND channel IN ('Digital')")
 LATEST_COHORTS_SQL = "WITH " + common.WINDOW_ROWS_SQL + (
     "\nSELECT numero_credito, archivo, unit, branch, channel, cohort, age, balance FROM w")
+SPREAD_BY_AGE_SQL = _E + "SELECT *, " + ", ".join(
+    f"CAST(CASE WHEN age = {n} THEN {m} ELSE 0 END AS DECIMAL(18,2)) AS {m}_age_{n}"
+    for m in ("balance", "balance_30_150", "balance_8_90") for n in range(25)) + " FROM e"
