@@ -72,7 +72,7 @@ _AMOUNT = (f"(CASE WHEN regexp_full_match(trim(saldo_capital_total, {_WS}), '{_N
 
 # Raw rows with every cleaned column: b (base).
 PARSED_SNAPSHOTS_SQL = f"""b AS (
-  SELECT *,
+  SELECT * REPLACE (timezone('UTC', cargado_en) AS cargado_en),
     coalesce(upper(trim(uen, {_WS})), 'NAN') AS unit,
     coalesce(trim(nombre_sucursal, {_WS}), 'nan') AS branch,
     coalesce(trim(origen, {_WS}), 'nan') AS origin,
