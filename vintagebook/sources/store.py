@@ -43,6 +43,12 @@ class VersionedTable:
                 found.append((int(name[2:].split("-")[0]), status.getPath().toString()))
         return sorted(found)
 
+    def children(self, version_path: str) -> list[tuple[str, str]]:
+        """(name, path) of the folders directly inside a version."""
+        fs, root, _ = _fs(self.spark, version_path)
+        return [(st.getPath().getName(), st.getPath().toString())
+                for st in fs.listStatus(root) if st.isDirectory()]
+
     def latest_tag(self) -> int | None:
         v = self.versions()
         return v[-1][0] if v else None
