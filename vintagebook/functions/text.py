@@ -42,3 +42,13 @@ def classify_channel(origin: Column,
 def in_band(bucket: Column, band: str) -> Column:
     """Whether the untrimmed bucket is one of the band's buckets; null is false."""
     return F.coalesce(bucket.isin(*config.BAND_BUCKETS[band]), F.lit(False))
+
+
+def band_of_unit(unit: Column, unit_bands: dict[str, str]) -> Column:
+    """The delinquency band each configured unit is reported on; null for
+    other units."""
+    expr = None
+    for name, band in unit_bands.items():
+        cond = unit == name
+        expr = F.when(cond, F.lit(band)) if expr is None else expr.when(cond, F.lit(band))
+    return expr

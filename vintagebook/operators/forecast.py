@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagebook import config
+from vintagebook.functions import text
 from vintagebook.functions.dates import month_start
 from vintagebook.operators.cells import rate
 
@@ -70,21 +71,13 @@ def fit_forecasts(series: DataFrame, by: tuple[str, ...], band: Column | str,
     return series.groupBy(*by).agg(*aggs)
 
 
-def unit_band_expr(unit_bands: dict[str, str]) -> Column:
-    expr = None
-    for unit, band in unit_bands.items():
-        cond = F.col("unit") == unit
-        expr = F.when(cond, F.lit(band)) if expr is None else expr.when(cond, F.lit(band))
-    return expr
-
-
 def unit_band_series(window_rows: DataFrame, unit_bands: dict[str, str] | None = None,
                      by: tuple[str, ...] = ("unit",)) -> DataFrame:
     """The age-1 series of each configured unit on that unit's band, as
     (by..., band, cohort, ordinal, rate, as_of)."""
     unit_bands = config.UNIT_BANDS if unit_bands is None else unit_bands
     series = age_rate_series(window_rows.where(F.col("unit").isin(*unit_bands)), by)
-    band = unit_band_expr(unit_bands)
+    band = text.band_of_unit(F.col("unit"), unit_bands)
     r = F.when(band == config.BAND_30_150, F.col("rate_30_150")).otherwise(F.col("rate_8_90"))
     return series.select(*by, band.alias("band"), "cohort", "ordinal",
                          r.alias("rate"), "as_of")

@@ -7,10 +7,11 @@ unit over that aggregate (one row per branch), never over fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagebook import config
+from vintagebook.functions import text
 from vintagebook.operators.cells import rate
 
 BAND_BALANCE = {config.BAND_30_150: "balance_30_150", config.BAND_8_90: "balance_8_90"}
@@ -47,14 +48,6 @@ def branch_rate(window_rows: DataFrame, band: str,
         "exposure", d.alias("delinquent"), "operations")
 
 
-def _band_of_unit(unit_bands: dict[str, str]) -> Column:
-    expr = None
-    for unit, band in unit_bands.items():
-        cond = F.col("unit") == unit
-        expr = F.when(cond, F.lit(band)) if expr is None else expr.when(cond, F.lit(band))
-    return expr
-
-
 def rank_branches(window_rows: DataFrame,
                   unit_bands: dict[str, str] | None = None,
                   exclusions: dict[str, tuple[str, ...]] | None = None,
@@ -69,7 +62,7 @@ def rank_branches(window_rows: DataFrame,
         if names:
             rows = rows.where(~((F.col("unit") == unit) & F.col("branch").isin(*names)))
     sums = require_exposure(branch_age_sums(rows, age))
-    band = _band_of_unit(unit_bands)
+    band = text.band_of_unit(F.col("unit"), unit_bands)
     delinquent = F.when(band == config.BAND_30_150, F.col("delinquent_30_150")) \
         .otherwise(F.col("delinquent_8_90"))
     rated = sums.select("unit", band.alias("band"), "branch",

@@ -14,21 +14,11 @@ from pyspark.sql import functions as F
 from vintagebook import config
 
 
-def latest_cohort_keys(enriched: DataFrame, n: int = config.WINDOW_COHORTS,
-                       by: tuple[str, ...] = ()) -> DataFrame:
-    """The ``n`` latest distinct non-null cohorts, per ``by`` group if given.
-
-    Without groups this reads only the opening-date column and returns at
-    most ``n`` rows.
-    """
-    cohorts = (enriched.where(F.col("cohort").isNotNull())
-               .select(*by, "cohort").distinct())
-    if not by:
-        return cohorts.orderBy(F.col("cohort").desc()).limit(n)
-    from pyspark.sql import Window
-    w = Window.partitionBy(*by).orderBy(F.col("cohort").desc())
-    return (cohorts.withColumn("_k", F.row_number().over(w))
-            .where(F.col("_k") <= n).drop("_k"))
+def latest_cohort_keys(enriched: DataFrame, n: int = config.WINDOW_COHORTS) -> DataFrame:
+    """The ``n`` latest distinct non-null cohorts: at most ``n`` rows, from
+    a distinct over the cohort column and a top-n."""
+    cohorts = enriched.where(F.col("cohort").isNotNull()).select("cohort").distinct()
+    return cohorts.orderBy(F.col("cohort").desc()).limit(n)
 
 
 def latest_cohorts(enriched: DataFrame, n: int = config.WINDOW_COHORTS) -> DataFrame:
