@@ -232,14 +232,20 @@ def condense(enriched: DataFrame,
     Every report step sums ``operations`` instead of counting rows, so the
     condensed table answers them exactly as the fact rows would, while
     being bounded by the dimension cardinalities rather than the row count.
-    Ages outside 0..max_age are kept together as a null age.
+    Ages outside 0..max_age are kept together as a null age. Rows without a
+    cohort are kept as their own group rather than filtered out here: a
+    filter on the cohort would be pushed below the cleaning projection and
+    parse every opening date twice; consumers drop the group instead.
     """
-    sums = cohort_age_sums(enriched, by, max_age)
-    return sums.select(
-        *by, "cohort", "age",
-        F.col("exposure").alias("balance"),
-        F.col("delinquent_30_150").alias("balance_30_150"),
-        F.col("delinquent_8_90").alias("balance_8_90"),
-        "operations",
-        F.col("max_close").alias("close_date"),
+    age = F.col("age")
+    age_key = F.when((age >= 0) & (age <= max_age), age).cast("int")
+    return (
+        enriched.groupBy(*by, "cohort", age_key.alias("age"))
+        .agg(
+            F.sum("balance").cast(config.SUM_TYPE).alias("balance"),
+            F.sum("balance_30_150").cast(config.SUM_TYPE).alias("balance_30_150"),
+            F.sum("balance_8_90").cast(config.SUM_TYPE).alias("balance_8_90"),
+            F.sum("operations").cast("bigint").alias("operations"),
+            F.max("close_date").alias("close_date"),
+        )
     )
