@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import io
+import pathlib
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,30 +58,33 @@ _LOCAL_DIRS: dict[str, str] = {}
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run."""
-    base = shared_dir(spark)
-    path = os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
-    return path
+    return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per context).
+    """Make this package importable by Python workers (once per application).
 
-    Jobs that run Python on executors call this; it zips the package into
-    the shared folder and adds it with ``addPyFile``.
+    Jobs that run Python on executors call this; it zips the package in
+    memory, writes the archive to the shared folder through Spark's own file
+    system layer (so any store Spark can reach will do) and registers it.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
-    import shutil
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    os.makedirs(target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(target, "vintagebook"), "zip",
-                                  root_dir=os.path.dirname(package_dir),
-                                  base_dir=os.path.basename(package_dir))
-    sc.addPyFile(archive)
+    package = pathlib.Path(__file__).resolve().parent
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for source in sorted(package.rglob("*.py")):
+            out.write(source, source.relative_to(package.parent).as_posix())
+    target = sc._jvm.org.apache.hadoop.fs.Path(fresh_dir(spark, "pyfiles"), f"{package.name}.zip")
+    stream = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target)
+    try:
+        stream.write(bytearray(archive.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target.toString())
     _SHIPPED.add(key)
