@@ -11,6 +11,7 @@ a piece, which keeps very long runs of letters or spaces cheap.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
@@ -20,11 +21,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from vintagebook.llm.common import id_and_text, python_ready, slices
+from vintagebook.llm.common import Remembered, id_and_text, python_ready, slices
 
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_PIECES = 400_000
 REMEMBERED_LENGTH = 64
 WORD_BITS = 9  # bitmap words of 512 bits
 IN_WORD = (1 << WORD_BITS) - 1
@@ -37,7 +37,7 @@ class Vocabulary(dict):
         super().__init__(ranks)
         self.split = regex.compile(SPLIT)
         self.tokens = {i: t for t, i in ranks.items()}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Remembered(self._packed)
         self.words = [0] * ((max(self.tokens, default=0) >> WORD_BITS) + 1)  # all zero between merges
 
     @classmethod
@@ -94,18 +94,12 @@ class Vocabulary(dict):
         return ids
 
     def _packed(self, piece: str) -> bytes:
-        """The piece's ids as 32-bit integers; short pieces are remembered."""
-        ids = np.array(self.merge(piece.encode()), np.int32).tobytes()
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.pieces) >= REMEMBERED_PIECES:
-                self.pieces.clear()
-            self.pieces[piece] = ids
-        return ids
+        return array("i", self.merge(piece.encode())).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, as 32-bit integers in native order."""
-        known = self.pieces.get
-        return b"".join([known(p) or self._packed(p) for p in self.split.findall(text)])
+        known, pack = self.pieces, self._packed
+        return b"".join([known[p] if len(p) <= REMEMBERED_LENGTH else pack(p) for p in self.split.findall(text)])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))

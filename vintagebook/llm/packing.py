@@ -10,7 +10,9 @@ sequences empty out.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,44 +22,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices
+from vintagebook.llm.common import Remembered, checkpointed, id_and_text, python_ready, slices
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 GROUP_PIECES = 40_000
 SEARCH_STEPS = 2000
 DONORS = 8  # bins that a round tries to empty
-REMEMBERED_WORDS = 400_000
 REMEMBERED_LENGTH = 64
 
 
-class WordTokenizer(dict):
-    """Ids by word, for tokenizers that never join text across a space.
+class _ByteLetters(dict):
+    """Characters as a byte-level model writes them, for ``str.translate``."""
+    _write = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = written = self._write.pre_tokenize_str(chr(code))[0][0]
+        return written
+
+
+class WordTokenizer:
+    """For tokenizers that never join text across a space, nor letters to marks.
 
     A text cut at spaces and line ends gives the same ids as the whole, so each
-    word is encoded once and remembered.
+    word is encoded once and remembered. Words of Latin-1 letters only need
+    lower case and no other preparation, so they go to the model directly.
     """
 
     def __init__(self, path: str):
-        super().__init__()
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.model, self.letters = self.tokenizer.model, _ByteLetters()
+        self.words = Remembered(self._word)
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return self.words[word[:-1]] + self.words[word[-1]]
+        if word.isalpha() and max(word) <= "\xff":
+            return array("I", [t.id for t in self.model.tokenize(word.lower().translate(self.letters))]).tobytes()
+        return self._ids(word)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        known = self.get
-        ids = [known(w) for w in words]
-        if None in ids:
-            missing = list({w for w, i in zip(words, ids) if i is None})
-            encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            new = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(missing, encoded)}
-            ids = [new[w] if i is None else i for w, i in zip(words, ids)]
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self.update((w, i) for w, i in new.items() if len(w) <= REMEMBERED_LENGTH)
-        return b"".join(ids)
+        """The ids of a text as unsigned 32-bit integers."""
+        known, ids = self.words, self._ids
+        return b"".join([known[w] if len(w) <= REMEMBERED_LENGTH else ids(w) for w in text.replace("\n", " ").split(" ")])
 
 
 @lru_cache(maxsize=2)

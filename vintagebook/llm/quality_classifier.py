@@ -20,11 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vintagebook.llm.common import id_and_text, python_ready, slices, text_bytes
+from vintagebook.llm.common import Remembered, id_and_text, python_ready, slices, text_bytes
 
 BUCKETS = 1 << 18
 TRAINING_ROWS = 8000
-REMEMBERED_WORDS = 400_000
 SHAPES = bytes(97 if 97 <= c <= 122 or c >= 128 else 65 if 65 <= c <= 90 else 57 if 48 <= c <= 57 else c
                for c in range(256))
 SAME_WORD = 0x5A5A5A5A
@@ -35,20 +34,18 @@ class Features:
     """Texts to sorted, distinct indicator numbers below ``BUCKETS``."""
 
     def __init__(self) -> None:
-        self.known: dict[bytes, tuple[int, int]] = {}
+        self.known = Remembered(self._hashes)
 
-    def _hashes(self, word: bytes) -> tuple[int, int]:
+    @staticmethod
+    def _hashes(word: bytes) -> tuple[int, int]:
         shape = re.sub(rb"(.)\1+", rb"\1", word.translate(SHAPES), flags=re.S)
-        if len(self.known) >= REMEMBERED_WORDS:
-            self.known.clear()
-        self.known[word] = found = xxh64_intdigest(word.lower()), xxh64_intdigest(shape)
-        return found
+        return xxh64_intdigest(word.lower()), xxh64_intdigest(shape)
 
     def of(self, text: bytes) -> np.ndarray:
-        words, known = text.split(), self.known.get
+        words, known = text.split(), self.known
         if not words:
             return np.empty(0, np.int32)
-        hashes = np.array([known(w) or self._hashes(w) for w in words], np.uint64)
+        hashes = np.array([known[w] for w in words], np.uint64)
         word, shape = hashes[:, 0], hashes[:, 1].copy()
         shape[1:][word[1:] == word[:-1]] = SAME_WORD
         grams, run = [word, shape * _MIX], shape
