@@ -11,6 +11,7 @@ a piece, which keeps very long runs of letters or spaces cheap.
 from __future__ import annotations
 
 import base64
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,6 +26,7 @@ from vintagebook.llm.common import Remembered, id_and_text, python_ready, slices
 
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+WIDE_SPACE = re.compile(r"\s (?:\s|\Z)")
 REMEMBERED_LENGTH = 64
 WORD_BITS = 9  # bitmap words of 512 bits
 IN_WORD = (1 << WORD_BITS) - 1
@@ -37,7 +39,8 @@ class Vocabulary(dict):
         super().__init__(ranks)
         self.split = regex.compile(SPLIT)
         self.tokens = {i: t for t, i in ranks.items()}
-        self.pieces = Remembered(self._packed)
+        self.pieces = Remembered(self._packed, 600_000)
+        self.words_after_space = Remembered(self._after_space, 300_000)
         self.words = [0] * ((max(self.tokens, default=0) >> WORD_BITS) + 1)  # all zero between merges
 
     @classmethod
@@ -51,42 +54,48 @@ class Vocabulary(dict):
         if piece in self:
             return [self[piece]]
         n, get = len(piece), self.get
-        end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # the next token starts at end
-        pair: list[int | None] = [None] * n  # rank of the merge of this token and the next
+        end, before = list(range(1, n + 2)), list(range(-1, n))  # the next token starts at end
+        pair = [get(piece[i:i + 2]) for i in range(n - 1)]  # rank of the merge of this token and the next
+        pair += None, None
         buckets: dict[int, list[int]] = {}
         words, filled = self.words, 0  # bit r of words: bucket r has places; bit w of filled: word w has bits
-        offered = range(n - 1)
-        while True:
-            for i in offered:
-                middle = end[i]
-                rank = pair[i] = get(piece[i:end[middle]]) if middle < n else None
-                if rank is None:
-                    continue
-                if rank in buckets:
-                    heappush(buckets[rank], i)
-                else:
-                    buckets[rank] = [i]
-                    words[rank >> WORD_BITS] |= 1 << (rank & IN_WORD)
-                    filled |= 1 << (rank >> WORD_BITS)
-            offered = ()
-            if not filled:
-                break
+        for i, rank in enumerate(pair):
+            if rank is None:
+                continue
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                words[rank >> WORD_BITS] |= 1 << (rank & IN_WORD)
+                filled |= 1 << (rank >> WORD_BITS)
+        while filled:
             at = (filled & -filled).bit_length() - 1
             word = words[at]
             rank = at << WORD_BITS | (word & -word).bit_length() - 1
-            i = heappop(buckets[rank])
-            if not buckets[rank]:
+            bucket = buckets[rank]
+            i = heappop(bucket)
+            if not bucket:
                 del buckets[rank]
-                words[at] = word & word - 1
-                if not words[at]:
+                words[at] = word = word & word - 1
+                if not word:
                     filled &= filled - 1
             if pair[i] != rank:
                 continue  # stale: merged away, or another pair by now
             gone = end[i]
-            end[i], pair[gone] = end[gone], None
-            if end[i] < n:
-                before[end[i]] = i
-            offered = (i, before[i]) if i else (i,)
+            end[i] = after = end[gone]
+            pair[gone] = None
+            before[after] = i
+            for j in (i, before[i]) if i else (i,):
+                middle = end[j]
+                pair[j] = rank = get(piece[j:end[middle]]) if middle < n else None
+                if rank is None:
+                    continue
+                if rank in buckets:
+                    heappush(buckets[rank], j)
+                else:
+                    buckets[rank] = [j]
+                    words[rank >> WORD_BITS] |= 1 << (rank & IN_WORD)
+                    filled |= 1 << (rank >> WORD_BITS)
         ids, i = [], 0
         while i < n:
             ids.append(self[piece[i:end[i]]])
@@ -96,11 +105,25 @@ class Vocabulary(dict):
     def _packed(self, piece: str) -> bytes:
         return array("i", self.merge(piece.encode())).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, as 32-bit integers in native order."""
+    def _pieces(self, text: str) -> bytes:
         known, pack = self.pieces, self._packed
         return b"".join([known[p] if len(p) <= REMEMBERED_LENGTH else pack(p) for p in self.split.findall(text)])
 
+    def _after_space(self, word: str) -> bytes:
+        return self._pieces(" " + word)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, as 32-bit integers in native order.
+
+        A piece never goes on across a space that has other characters around
+        it, so such texts are cut there and each word is encoded once.
+        """
+        if WIDE_SPACE.search(text):
+            return self._pieces(text)
+        first, *words = text.split(" ")
+        known, pack = self.words_after_space, self._after_space
+        return self._pieces(first) + b"".join([known[w] if len(w) <= REMEMBERED_LENGTH else pack(w) for w in words])
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
