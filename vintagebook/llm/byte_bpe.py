@@ -19,6 +19,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -38,10 +39,11 @@ class Vocabulary(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__(ranks)
         self.split = regex.compile(SPLIT)
-        self.tokens = {i: t for t, i in ranks.items()}
+        tokens = {i: t for t, i in ranks.items()}
+        self.by_id = pa.array([tokens.get(i) for i in range(max(tokens, default=-1) + 1)], pa.binary())
         self.pieces = Remembered(self._packed, 600_000)
         self.words_after_space = Remembered(self._after_space, 300_000)
-        self.words = [0] * ((max(self.tokens, default=0) >> WORD_BITS) + 1)  # all zero between merges
+        self.words = [0] * ((len(self.by_id) >> WORD_BITS) + 1)  # all zero between merges
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -57,15 +59,19 @@ class Vocabulary(dict):
         end, before = list(range(1, n + 2)), list(range(-1, n))  # the next token starts at end
         pair = [get(piece[i:i + 2]) for i in range(n - 1)]  # rank of the merge of this token and the next
         pair += None, None
-        buckets: dict[int, list[int]] = {}
+        buckets: dict[int, int | list[int]] = {}  # usually one place; else a heap of them
         words, filled = self.words, 0  # bit r of words: bucket r has places; bit w of filled: word w has bits
         for i, rank in enumerate(pair):
             if rank is None:
                 continue
             if rank in buckets:
-                buckets[rank].append(i)
+                bucket = buckets[rank]
+                if bucket.__class__ is int:
+                    buckets[rank] = [bucket, i]
+                else:
+                    bucket.append(i)
             else:
-                buckets[rank] = [i]
+                buckets[rank] = i
                 words[rank >> WORD_BITS] |= 1 << (rank & IN_WORD)
                 filled |= 1 << (rank >> WORD_BITS)
         while filled:
@@ -73,8 +79,8 @@ class Vocabulary(dict):
             word = words[at]
             rank = at << WORD_BITS | (word & -word).bit_length() - 1
             bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
+            i = bucket if bucket.__class__ is int else heappop(bucket)
+            if i is bucket or not bucket:
                 del buckets[rank]
                 words[at] = word = word & word - 1
                 if not word:
@@ -91,9 +97,13 @@ class Vocabulary(dict):
                 if rank is None:
                     continue
                 if rank in buckets:
-                    heappush(buckets[rank], j)
+                    bucket = buckets[rank]
+                    if bucket.__class__ is int:
+                        buckets[rank] = [bucket, j] if bucket < j else [j, bucket]
+                    else:
+                        heappush(bucket, j)
                 else:
-                    buckets[rank] = [j]
+                    buckets[rank] = j
                     words[rank >> WORD_BITS] |= 1 << (rank & IN_WORD)
                     filled |= 1 << (rank >> WORD_BITS)
         ids, i = [], 0
@@ -124,8 +134,19 @@ class Vocabulary(dict):
         known, pack = self.words_after_space, self._after_space
         return self._pieces(first) + b"".join([known[w] if len(w) <= REMEMBERED_LENGTH else pack(w) for w in words])
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids.
+
+        Arrow writes the tokens one after another, so only the places where
+        texts end are worked out here.
+        """
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        tokens = self.by_id.take(ids.flatten())
+        if tokens.null_count:
+            raise ValueError("an id has no token in the vocabulary")
+        _, offsets, data = tokens.buffers()
+        starts = np.frombuffer(offsets, np.int32)[tokens.offset:][ends]
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts.tobytes()), data])
 
 
 @lru_cache(maxsize=2)
@@ -165,7 +186,6 @@ def decode_ids(encoded: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = vocabulary(vocabulary_path).decode
         for batch in slices(batches):
-            data = [decode(ids or ()) for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode(batch.column("ids"))], names=["doc_id", "ids", "data"])
 
     return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, data binary")
