@@ -22,17 +22,6 @@ def is_blank_date(text: Column) -> Column:
     return s.isNull() | s.isin(*BLANK_DATES)
 
 
-def _calendar_date(y: Column, m: Column, d: Column) -> Column:
-    """The date y-m-d when it is a real calendar date, else null.
-
-    Checked arithmetically so that no invalid date is ever constructed.
-    """
-    month_ok = (m >= 1) & (m <= 12)
-    first = F.make_date(y, F.when(month_ok, m), F.lit(1))
-    day_ok = (d >= 1) & (d <= F.dayofmonth(F.last_day(first)))
-    return F.when(month_ok & day_ok, F.make_date(y, m, d))
-
-
 def parse_mixed_date(text: Column) -> Column:
     """Parse an Excel serial or a text date; anything unreadable gives null.
 
@@ -40,8 +29,7 @@ def parse_mixed_date(text: Column) -> Column:
     count from 1899-12-30 (its fraction, a time of day, is dropped). Other
     text must be ``yyyy-MM-dd``, ``MM/dd/yyyy`` or ``dd/MM/yyyy``, tried in
     that order, optionally followed by ``HH:mm:ss``; the first real calendar
-    date wins. Validation is a regular expression plus date arithmetic, so
-    rejected values cost no exception.
+    date wins.
     """
     s = strip(text)
     serial = s.try_cast("double")
@@ -50,17 +38,15 @@ def parse_mixed_date(text: Column) -> Column:
         F.date_add(F.lit(config.EXCEL_EPOCH).cast("date"), F.floor(serial).cast("int")),
     )
 
-    def num(start: int, length: int) -> Column:
-        return F.substring(s, start, length).cast("int")
+    def joined(*starts_and_lengths: tuple[int, int]) -> Column:
+        return F.concat_ws("-", *(F.substring(s, *x) for x in starts_and_lengths)).try_cast("date")
 
-    iso = _calendar_date(num(1, 4), num(6, 2), num(9, 2))
-    month_first = _calendar_date(num(7, 4), num(1, 2), num(4, 2))
-    day_first = _calendar_date(num(7, 4), num(4, 2), num(1, 2))
+    year, first, second = (7, 4), (1, 2), (4, 2)
     return (
         F.when(s.isNull() | s.isin(*BLANK_DATES), F.lit(None).cast("date"))
         .when(s.rlike(SERIAL_PATTERN), from_serial)
-        .when(s.rlike(ISO_PATTERN), iso)
-        .when(s.rlike(SLASH_PATTERN), F.coalesce(month_first, day_first))
+        .when(s.rlike(ISO_PATTERN), F.substring(s, 1, 10).try_cast("date"))
+        .when(s.rlike(SLASH_PATTERN), F.coalesce(joined(year, first, second), joined(year, second, first)))
     )
 
 

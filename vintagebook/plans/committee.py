@@ -106,7 +106,7 @@ def write_branch_risk(window: DataFrame, out: str) -> DataFrame:
     return the per-unit summary."""
     ranked = risk_report(window)
     ranked_path = _write(ranked, out, "branch_ranking", ("unit",))
-    ranked = window.sparkSession.read.parquet(ranked_path)
+    ranked = window.sparkSession.read.schema(ranked.schema).parquet(ranked_path)
     _write(ranking.top_branches(ranked), out, "top_branches", ("unit",))
     _write(ranking.bottom_branches(ranked), out, "bottom_branches", ("unit",))
     _write(forecast.forecast_series(window), out, "forecast_series", ("unit",))

@@ -16,28 +16,33 @@ def enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_snapshots(read_snapshots(spark, tables_dir))
 
 
-def condensed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact rows condensed per (unit, channel, branch, cohort, age).
+DIMENSIONS = ("unit", "channel", "branch")
 
-    One scan of the snapshot table and one aggregation with map-side
-    combining; the result, bounded by the dimension cardinalities, is
+
+def condensed(spark: SparkSession, tables_dir: str, by: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """The fact rows condensed per (by..., cohort, age).
+
+    Jobs name only the dimensions they use: without the branch, a thousand
+    times fewer groups can remain. One scan of the snapshot table and one
+    aggregation with map-side combining; the result, bounded by the
+    cardinalities of these dimensions, is
     checkpointed to the shared folder so the report steps built on it never
     rescan the facts, and a lost executor never forces a rescan either.
     Every aggregate job reads this instead of the fact rows.
     """
     shared_dir(spark)
-    return cells.condense(enriched(spark, tables_dir)).checkpoint(eager=True)
+    return cells.condense(enriched(spark, tables_dir), by).checkpoint(eager=True)
 
 
-def window_rows(spark: SparkSession, tables_dir: str,
+def window_rows(spark: SparkSession, tables_dir: str, by: tuple[str, ...] = DIMENSIONS,
                 n: int = config.WINDOW_COHORTS) -> DataFrame:
     """Condensed rows of the ``n`` latest cohorts of the whole table."""
-    return selection.latest_cohorts(condensed(spark, tables_dir), n)
+    return selection.latest_cohorts(condensed(spark, tables_dir, by), n)
 
 
-def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_rows(spark: SparkSession, tables_dir: str, by: tuple[str, ...] = ("unit",)) -> DataFrame:
     """Window rows kept by the report's default selection."""
-    return selection.apply_default_selection(window_rows(spark, tables_dir))
+    return selection.apply_default_selection(window_rows(spark, tables_dir, by))
 
 
 # Reference SQL (DuckDB) stating what the jobs compute, over the landed

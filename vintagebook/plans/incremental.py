@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vintagebook.operators import enrich
 from vintagebook.session import fresh_dir
+from vintagebook.sources.store import exists
 from vintagebook.sources.tables import read_snapshots
 
 LOAD_KEY = ("archivo", "cargado_en")
@@ -31,10 +32,9 @@ class IncrementalEnrich:
         self.pending_path = os.path.join(table_dir, "pending")
 
     def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
+        if not exists(self.spark, self.ledger_path):
             return None
+        return self.spark.read.parquet(self.ledger_path)
 
     def run(self, raw: DataFrame) -> int:
         """Process the loads of ``raw`` not processed before; return how many."""
@@ -61,6 +61,7 @@ class IncrementalEnrich:
         data = self.spark.read.parquet(self.data_path)
         runs = self.spark.read.parquet(self.ledger_path).select("_run").distinct()
         return (data.join(runs, "_run", "left_semi")
+                .withColumn("cohort", F.col("cohort").cast("date"))  # untyped if no row has one
                 .select(*enrich.ENRICHED_COLUMNS))
 
 

@@ -21,7 +21,7 @@ def dimension_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_window_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and bounds of the cohort window."""
-    return selection.cohort_window_bounds(window_rows(spark, tables_dir))
+    return selection.cohort_window_bounds(window_rows(spark, tables_dir, ()))
 
 
 def summarize_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def plotted_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def volume_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance per cohort and channel in the report selection."""
-    return explore.volume_by_channel(report_rows(spark, tables_dir))
+    return explore.volume_by_channel(report_rows(spark, tables_dir, ("unit", "channel")))
 
 
 # Reference SQL (DuckDB), compared with the jobs by the tests.

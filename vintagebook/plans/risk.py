@@ -13,34 +13,34 @@ from vintagebook.plans.common import window_rows
 
 def require_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branches with positive age-1 exposure, per unit."""
-    sums = ranking.branch_age_sums(window_rows(spark, tables_dir))
+    sums = ranking.branch_age_sums(window_rows(spark, tables_dir, ("unit", "branch")))
     return ranking.require_exposure(sums).select("unit", "branch", "exposure")
 
 
 def branch_rate_30_150(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled age-1 30-150 rate per unit and branch."""
-    return ranking.branch_rate(window_rows(spark, tables_dir), config.BAND_30_150)
+    return ranking.branch_rate(window_rows(spark, tables_dir, ("unit", "branch")), config.BAND_30_150)
 
 
 def branch_rate_8_90(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pooled age-1 8-90 rate per unit and branch, with its metric name."""
-    return (ranking.branch_rate(window_rows(spark, tables_dir), config.BAND_8_90)
+    return (ranking.branch_rate(window_rows(spark, tables_dir, ("unit", "branch")), config.BAND_8_90)
             .withColumn("metric", F.lit("Mora 8-90 C2")))
 
 
 def rank_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PR and SOLIDAR branches ranked on their bands, nothing excluded."""
-    return ranking.rank_branches(window_rows(spark, tables_dir))
+    return ranking.rank_branches(window_rows(spark, tables_dir, ("unit", "branch")))
 
 
 def ranking_after_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.rank_branches(window_rows(spark, tables_dir),
+    return ranking.rank_branches(window_rows(spark, tables_dir, ("unit", "branch")),
                                  exclusions=config.DEFAULT_EXCLUSIONS)
 
 
 def exclude_branches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PR's ranking without the staff-payroll branch."""
-    return ranking.rank_branches(window_rows(spark, tables_dir),
+    return ranking.rank_branches(window_rows(spark, tables_dir, ("unit", "branch")),
                                  unit_bands={"PR": config.UNIT_BANDS["PR"]},
                                  exclusions=config.DEFAULT_EXCLUSIONS)
 
@@ -62,12 +62,12 @@ def branch_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's cohorts numbered 0..n-1."""
-    return forecast.age_rate_series(window_rows(spark, tables_dir)).select(
+    return forecast.age_rate_series(window_rows(spark, tables_dir, ("unit",))).select(
         "unit", "cohort", "ordinal")
 
 
 def _unit_forecast(spark, tables_dir, band):
-    series = forecast.age_rate_series(window_rows(spark, tables_dir))
+    series = forecast.age_rate_series(window_rows(spark, tables_dir, ("unit",)))
     return forecast.fit_forecasts(series, ("unit",), band).select(
         "unit", "n_points", "forecast")
 
@@ -84,17 +84,17 @@ def forecast_8_90(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_all_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both fits for every unit and band."""
-    return forecast.forecast_all(window_rows(spark, tables_dir))
+    return forecast.forecast_all(window_rows(spark, tables_dir, ("unit",)))
 
 
 def forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History and forecast points of PR and SOLIDAR."""
-    return forecast.forecast_series(window_rows(spark, tables_dir))
+    return forecast.forecast_series(window_rows(spark, tables_dir, ("unit",)))
 
 
 def branch_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per branch forecast on the unit's band."""
-    return forecast.branch_trend_forecast(window_rows(spark, tables_dir))
+    return forecast.branch_trend_forecast(window_rows(spark, tables_dir, ("unit", "branch")))
 
 
 def risk_report(window: DataFrame, unit_bands=None, exclusions=None) -> DataFrame:
@@ -115,7 +115,7 @@ def risk_report(window: DataFrame, unit_bands=None, exclusions=None) -> DataFram
 
 def branch_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranking after exclusions with band and forecast per unit."""
-    return risk_report(window_rows(spark, tables_dir))
+    return risk_report(window_rows(spark, tables_dir, ("unit", "branch")))
 
 
 # Reference SQL (DuckDB), compared with the jobs by the tests.

@@ -103,7 +103,8 @@ def write_enriched(df: DataFrame, path: str, mode: str = "errorifexists") -> Non
 
 
 def read_enriched(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*enrich.ENRICHED_COLUMNS)
+    rows = spark.read.parquet(path)  # the cohort is untyped if no row has one
+    return rows.withColumn("cohort", rows["cohort"].cast("date")).select(*enrich.ENRICHED_COLUMNS)
 
 
 def spread_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,46 +13,46 @@ from vintagebook.plans.common import condensed, enriched
 
 def cohort_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Balance and row count per cohort, at every age."""
-    return cells.cohort_totals(condensed(spark, tables_dir))
+    return cells.cohort_totals(condensed(spark, tables_dir, ()))
 
 
 def vintage_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled sums per cohort and age 0..24."""
-    return cells.vintage_cells(condensed(spark, tables_dir)).select(
+    return cells.vintage_cells(condensed(spark, tables_dir, ())).select(
         "cohort", "age", "exposure", "delinquent_30_150", "delinquent_8_90", "operations")
 
 
 def vintage_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate per cohort, band and age."""
-    return cells.vintage_rates(condensed(spark, tables_dir)).select(
+    return cells.vintage_rates(condensed(spark, tables_dir, ())).select(
         "cohort", "band", "age", "exposure", "delinquent", "rate")
 
 
 def vintage_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per cohort with totals and every band-and-age rate."""
-    return cells.rate_matrix(cells.vintage_rates(condensed(spark, tables_dir)))
+    return cells.rate_matrix(cells.vintage_rates(condensed(spark, tables_dir, ())))
 
 
 def attach_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's cohorts with the unit's as-of date."""
-    return cells.attach_as_of(condensed(spark, tables_dir), ("unit",))
+    return cells.attach_as_of(condensed(spark, tables_dir, ("unit",)), ("unit",))
 
 
 def mask_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reached flag and masked rate of every cell of the whole table."""
-    return cells.labelled_cells(condensed(spark, tables_dir)).select(
+    return cells.labelled_cells(condensed(spark, tables_dir, ())).select(
         "cohort", "band", "age", "as_of", "observable",
         F.col("masked_rate").alias("rate"))
 
 
 def vintage_cells_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The central long table with labels and reach."""
-    return cells.labelled_cells(condensed(spark, tables_dir)).drop("masked_rate")
+    return cells.labelled_cells(condensed(spark, tables_dir, ())).drop("masked_rate")
 
 
 def vintage_cells_all_units(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Masked rates of every unit, each with its own as-of."""
-    return cells.labelled_cells(condensed(spark, tables_dir), ("unit",)).select(
+    return cells.labelled_cells(condensed(spark, tables_dir, ("unit",)), ("unit",)).select(
         "unit", "cohort", "band", "age", "exposure", "delinquent", "rate", "as_of",
         "observable", "masked_rate")
 
@@ -60,7 +60,7 @@ def vintage_cells_all_units(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_band(spark: SparkSession, tables_dir: str,
                 band: str = config.BAND_8_90) -> DataFrame:
     """One band's cells with the cohort totals."""
-    rates = cells.vintage_rates(condensed(spark, tables_dir), (), (band,))
+    rates = cells.vintage_rates(condensed(spark, tables_dir, ()), (), (band,))
     return rates.select("cohort", "age", "total_balance",
                         F.col("total_operations").alias("operations"),
                         "exposure", "delinquent", "rate")
@@ -69,19 +69,19 @@ def select_band(spark: SparkSession, tables_dir: str,
 def rate_at_age(spark: SparkSession, tables_dir: str,
                 age: int = config.RANKING_AGE) -> DataFrame:
     """Each cohort's unmasked rate at one age, per band."""
-    rates = cells.vintage_rates(condensed(spark, tables_dir))
+    rates = cells.vintage_rates(condensed(spark, tables_dir, ()))
     return rates.where(F.col("age") == age).select("band", "cohort", "exposure", "rate")
 
 
 def branch_vintage_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates per unit, branch, cohort, band and age."""
-    return cells.vintage_rates(condensed(spark, tables_dir), ("unit", "branch")).select(
+    return cells.vintage_rates(condensed(spark, tables_dir, ("unit", "branch")), ("unit", "branch")).select(
         "unit", "branch", "cohort", "band", "age", "exposure", "delinquent", "rate")
 
 
 def channel_vintage_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rates per unit, channel, cohort, band and age."""
-    return cells.vintage_rates(condensed(spark, tables_dir), ("unit", "channel")).select(
+    return cells.vintage_rates(condensed(spark, tables_dir, ("unit", "channel")), ("unit", "channel")).select(
         "unit", "channel", "cohort", "band", "age", "exposure", "delinquent", "rate")
 
 

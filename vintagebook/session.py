@@ -26,9 +26,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
-        # Generated methods above the JVM's JIT size limit run interpreted;
-        # capping them keeps the wide cleaning projection compiled.
-        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         .getOrCreate()
     )
 

@@ -20,6 +20,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store."""
+    fs, p, _ = _fs(spark, path)
+    return fs.exists(p)
+
+
 class VersionedTable:
     """A table stored as successive complete versions under ``path``."""
 

@@ -130,11 +130,12 @@ def read_workbook(content: bytes, sheet_name: str = config.WORKBOOK_SHEET,
     except Exception as exc:
         raise WorkbookError(REASON_UNREADABLE, type(exc).__name__) from exc
     columns: dict[int, str] | None = None
+    row_no = 0
     try:
         for _, elem in ElementTree.iterparse(stream, events=("end",)):
             if elem.tag != f"{MAIN_NS}row":
                 continue
-            row_no = int(elem.get("r")) if elem.get("r") else None
+            row_no = int(elem.get("r") or row_no + 1)  # rows may leave their number out
             values: dict[int, str | None] = {}
             for pos, c in enumerate(elem.iter(f"{MAIN_NS}c"), start=1):
                 ref = c.get("r")
