@@ -52,6 +52,19 @@ def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return batch.column(column).cast(pa.binary()).to_pylist()
 
 
+def sample_by_id(df: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows of ``df``, those with the smallest hash of their id;
+    never more than twice as many, however often an id repeats.
+
+    The share is known from the number of rows, so nothing is sorted or moved.
+    """
+    total = df.count()
+    if total <= rows:
+        return df
+    steps = 1 << 30
+    return df.where(F.pmod(F.xxhash64(df[id_col]), F.lit(steps)) < steps * rows // total).limit(2 * rows)
+
+
 class Remembered(dict):
     """What ``make`` gives for a key, kept for keys in recent use.
 

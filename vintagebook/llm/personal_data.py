@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagebook.llm.char_tagger import PAD, Span, Tagger, char_ids, fit, reconcile, tagged_spans
-from vintagebook.llm.common import id_and_text, python_ready, slices
+from vintagebook.llm.common import id_and_text, python_ready, sample_by_id, slices
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL, IP, CARD, PHONE = range(4)
@@ -183,10 +183,10 @@ def labelled_windows(texts: list[str], n: int = TRAINING_WINDOWS, seed: int = 3)
 
 
 def train(docs: DataFrame, max_texts: int = TRAINING_TEXTS, text_col: str = "text", id_col: str = "doc_id") -> Tagger:
-    """Train on passages of up to ``max_texts`` documents (those with the
-    smallest hash of their id) with labelled personal data set in. One task."""
+    """Train on passages of about ``max_texts`` documents with labelled personal
+    data set in. One task."""
     texts = python_ready(id_and_text(docs, id_col, text_col))
-    chosen = texts.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(max_texts).select("text")
+    chosen = sample_by_id(texts, max_texts).coalesce(1).sortWithinPartitions("doc_id", F.xxhash64("text")).select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = [t for batch in batches for t in batch.column("text").to_pylist()]
@@ -196,7 +196,7 @@ def train(docs: DataFrame, max_texts: int = TRAINING_TEXTS, text_col: str = "tex
             "columns": pa.array([w.shape[-1] if w.ndim > 1 else 0 for w in tagger.weights], pa.int32()),
             "weights": pa.array([w.astype(np.float32).tobytes() for w in tagger.weights], pa.binary())})
 
-    rows = sorted(chosen.coalesce(1).mapInArrow(run, "place int, hidden int, columns int, weights binary").collect())
+    rows = sorted(chosen.mapInArrow(run, "place int, hidden int, columns int, weights binary").collect())
     arrays = [np.frombuffer(r["weights"], np.float32) for r in rows]
     return Tagger(len(KINDS), rows[0]["hidden"], [a.reshape(-1, r["columns"]) if r["columns"] else a for a, r in zip(arrays, rows)])
 

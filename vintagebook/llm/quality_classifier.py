@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vintagebook.llm.common import Remembered, id_and_text, python_ready, slices, text_bytes
+from vintagebook.llm.common import Remembered, id_and_text, python_ready, sample_by_id, slices, text_bytes
 
 BUCKETS = 1 << 18
 TRAINING_ROWS = 8000
@@ -131,15 +131,16 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> Model:
     """Fit on labelled documents that aren't held out.
 
-    Of more than ``max_rows`` such documents, those with the smallest hash of
-    their id are used; the fit itself is one task. Rows with a null label are
+    Of more than ``max_rows`` labels, about so many are used, those with the
+    smallest hash of their id; the fit itself is one task. Rows with a null label are
     left out. Without labels of both kinds, the model gives every text the same
     score.
     """
     texts = python_ready(id_and_text(docs, id_col, text_col))
     label = labels.select(labels["doc_id"].alias("its_id"), (labels[label_col] == 1).alias("good")).where("good is not null")
-    chosen = (texts.join(label.where(~held_out(F.col("its_id"))), F.col("doc_id") == F.col("its_id"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "good", F.xxhash64("text")).limit(max_rows).select("text", "good"))
+    label = sample_by_id(label.where(~held_out(F.col("its_id"))), max_rows, "its_id")
+    chosen = (texts.join(F.broadcast(label), F.col("doc_id") == F.col("its_id"))  # at most 2 * max_rows short rows
+              .coalesce(1).sortWithinPartitions("doc_id", "good", F.xxhash64("text")).select("text", "good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, rows, good = Features(), [], []
@@ -150,7 +151,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
         yield pa.RecordBatch.from_pydict({"weights": pa.array([m.weights.tobytes()], pa.binary()), "bias": [m.bias],
                                           "slope": [m.slope], "shift": [m.shift]})
 
-    row = chosen.coalesce(1).mapInArrow(run, "weights binary, bias double, slope double, shift double").first()
+    row = chosen.mapInArrow(run, "weights binary, bias double, slope double, shift double").first()
     return Model(np.frombuffer(row["weights"], np.float32), row["bias"], row["slope"], row["shift"])
 
 

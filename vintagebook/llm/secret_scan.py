@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagebook.llm.common import id_and_text
+from vintagebook.llm.common import id_and_text, sample_by_id
 
 #: Kind, pattern, the group whose length counts, and its least length.
 PATTERNS = (
@@ -138,11 +138,11 @@ def as_text(spans: Column) -> Column:
 def labelled_samples(docs: DataFrame, rows: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Samples to train on when there are none: ``token, is_random``.
 
-    The words of up to ``rows`` texts (those with the smallest hash of their id),
-    joined as parts of identifiers are, stand for ordinary ones; digests of the
-    ids, in the usual alphabets of keys and tokens, for random ones.
+    The words of about ``rows`` texts, joined as parts of identifiers are, stand
+    for ordinary ones; digests of the ids, in the usual alphabets of keys and
+    tokens, for random ones.
     """
-    chosen = id_and_text(docs, id_col, text_col).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = sample_by_id(id_and_text(docs, id_col, text_col), rows)
     digest = [F.sha2(F.concat_ws("/", F.lit(i), F.col("doc_id").cast("string")), 256) for i in range(3)]
     based = F.base64(F.unhex(digest[1]))
     random = chosen.select(F.explode(F.array(
