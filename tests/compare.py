@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("loan_snapshots", "report_requests", "workbook_files")
+TABLES = ("loan_snapshots", "loan_register", "report_requests", "workbook_files")
 
 
 def duckdb_for(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -5,8 +5,6 @@ Every value here is a default; functions that use one take it as an argument.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Delinquency bands: the days-past-due buckets counted as delinquent, matched
 # character for character. The bands overlap on 31-90 days.
 BAND_30_150 = "30-150"
@@ -73,17 +71,3 @@ WORKBOOK_HEADERS: tuple[str, ...] = (
 # Money columns after cleaning, and sums of them.
 AMOUNT_TYPE = "decimal(18,2)"
 SUM_TYPE = "decimal(38,2)"
-
-
-@dataclass(frozen=True)
-class ReportConfig:
-    """Parameters of one committee report run."""
-
-    window_cohorts: int = WINDOW_COHORTS
-    curve_cohorts: int = CURVE_COHORTS
-    max_age: int = MAX_AGE
-    ranking_age: int = RANKING_AGE
-    top_k: int = TOP_K
-    unit_bands: dict[str, str] = field(default_factory=lambda: dict(UNIT_BANDS))
-    exclusions: dict[str, tuple[str, ...]] = field(
-        default_factory=lambda: dict(DEFAULT_EXCLUSIONS))

@@ -195,11 +195,9 @@ def month_headings(matrix: DataFrame, as_of, max_age: int = config.MAX_AGE) -> D
     the plan does not depend on the data). The heading is not the month a
     cell was observed; it is the month ``age`` months before as-of.
     """
-    import datetime as dt
-    first = dt.date(as_of.year, as_of.month, 1)
     renamed = matrix
     for age in range(max_age + 1):
-        months = first.year * 12 + first.month - 1 - age
+        months = as_of.year * 12 + as_of.month - 1 - age
         label = f"{months // 12:04d}-{months % 12 + 1:02d}"
         for band in config.BANDS:
             old = f"rate_{band.replace('-', '_')}_age_{age}"

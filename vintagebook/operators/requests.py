@@ -3,19 +3,20 @@
 The batch run never pairs fact rows with requests. Window rows are first
 aggregated per (unit, channel, branch, cohort, age) — a table bounded by
 the dimension cardinalities, not the row count — and only that aggregate
-is matched to requests, with an equi-join on the unit.
+is matched to requests: their distinct selections first find the combinations of
+dimensions that they keep, then the sums by an equi-join on the combination.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagebook import config
 from vintagebook.functions import text
 from vintagebook.operators import cells as cells_ops
 
-ALL = "\u0000*"
+DIMENSIONS = ("unit", "channel", "branch")
 
 
 def normalize_requests(requests: DataFrame) -> DataFrame:
@@ -46,26 +47,45 @@ def request_selection_check(requests: DataFrame, known: DataFrame) -> DataFrame:
             .select("id_solicitud", "dimension", "value"))
 
 
+def matched_dimensions(sums: DataFrame, selections: DataFrame) -> DataFrame:
+    """``selection, unit, channel, branch``: the combinations present in
+    ``sums`` that each distinct selection keeps.
+
+    A missing list of units or channels stands for all that are present, so
+    every selection finds its combinations by an equi-join on both.
+    """
+    present = sums.select(*DIMENSIONS).distinct()
+
+    def listed(column: str, dimension: str) -> Column:
+        every = present.agg(F.collect_set(dimension)).scalar()  # a report's units or channels
+        return F.explode(F.array_distinct(F.coalesce(F.col(column), every))).alias(dimension)
+    asked = (selections.select("selection", "channels", "branches", listed("units", "unit"))
+             .select("selection", "branches", "unit", listed("channels", "channel")))
+    return (present.join(asked, ["unit", "channel"])
+            .where(F.col("branches").isNull() | F.array_contains("branches", F.col("branch")))
+            .select("selection", *DIMENSIONS))
+
+
 def batch_request_cells(window_rows: DataFrame, requests: DataFrame,
                         max_age: int = config.MAX_AGE) -> DataFrame:
-    """The masked triangle cells of every request's own selection and band."""
-    sums = cells_ops.cohort_age_sums(window_rows, ("unit", "channel", "branch"), max_age)
-    # Every aggregate row answers to its own unit and to "all units".
-    keyed = sums.withColumn("unit_key", F.explode(F.array(F.col("unit"), F.lit(ALL))))
-    req = normalize_requests(requests)
-    req_units = req.select(
-        "id_solicitud", "channels", "branches", "band",
-        F.explode(F.coalesce(F.col("units"), F.array(F.lit(ALL)))).alias("unit_key"),
-    ).distinct()
-    matched = keyed.join(req_units, "unit_key").where(
-        (F.col("channels").isNull() | F.array_contains("channels", F.col("channel")))
-        & (F.col("branches").isNull() | F.array_contains("branches", F.col("branch"))))
-    delinquent = (F.when(F.col("band") == config.BAND_30_150, F.col("delinquent_30_150"))
-                  .otherwise(F.col("delinquent_8_90")))
-    per_age = matched.groupBy("id_solicitud", "band", "cohort", "age").agg(
-        F.sum("exposure").cast(config.SUM_TYPE).alias("exposure"),
-        F.sum(delinquent).cast(config.SUM_TYPE).alias("delinquent"),
+    """The masked triangle cells of every request's own selection and band.
+
+    Requests with the same lists share one selection, which is summed once.
+    An unknown band is an error.
+    """
+    sums = cells_ops.cohort_age_sums(window_rows, DIMENSIONS, max_age)
+    lists = ("units", "channels", "branches")
+    req = normalize_requests(requests).distinct().withColumns({c: F.array_sort(F.array_distinct(c)) for c in lists})
+    req = req.withColumn("selection", F.to_json(F.struct(*lists)))
+    matched = sums.join(matched_dimensions(sums, req.select("selection", *lists).distinct()), list(DIMENSIONS))
+    per_selection = matched.groupBy("selection", "cohort", "age").agg(
+        *(F.sum(c).cast(config.SUM_TYPE).alias(c) for c in ("exposure", *cells_ops.BAND_DELINQUENT.values())),
         F.max("max_close").alias("max_close"))
+    delinquent = F.raise_error(F.concat(F.lit("unknown band: "), F.col("band"))).cast(config.SUM_TYPE)
+    for band, column in cells_ops.BAND_DELINQUENT.items():
+        delinquent = F.when(F.col("band") == band, F.col(column)).otherwise(delinquent)
+    per_age = per_selection.join(req.select("id_solicitud", "band", "selection"), "selection").select(
+        "id_solicitud", "band", "cohort", "age", "exposure", delinquent.alias("delinquent"), "max_close")
     per_cohort = per_age.groupBy("id_solicitud", "band", "cohort").agg(
         F.max("max_close").alias("max_close"),
         F.map_from_entries(F.collect_list(F.when(

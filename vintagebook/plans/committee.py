@@ -1,7 +1,7 @@
 """The committee report end to end, and the saved-request batch runs.
 
 These jobs read the fact rows once: enrichment and the first aggregation
-condense them into a table keyed by (unit, channel, branch, cohort, age),
+condense them into a table keyed by the report's dimensions, cohort and age,
 written to the shared folder (which also cuts the lineage, so a lost
 executor never forces a rescan). Every tab — triangles, curves, volumes,
 rankings, forecasts — is then computed from that small table.
@@ -10,26 +10,28 @@ rankings, forecasts — is then computed from that small table.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagebook import config
-from vintagebook.operators import cells, explore, forecast, ranking, report, requests, selection
+from vintagebook.operators import cells, enrich, explore, forecast, ranking, report, requests, selection
 from vintagebook.plans import common
 from vintagebook.plans import report as report_sql
 from vintagebook.plans import risk as risk_sql
 from vintagebook.plans.common import condensed, enriched
+from vintagebook.plans.ingest import WorkbookIngest
 from vintagebook.plans.risk import risk_report
 from vintagebook.session import fresh_dir
-from vintagebook.sources.tables import read_requests
+from vintagebook.sources.tables import read_requests, read_workbook_files
 
 
-def condensed_rows(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Enrich and condense the raw rows, store them, and read them back."""
-    path = os.path.join(out_dir, "condensed")
-    cells.condense(enriched(spark, tables_dir)).write.parquet(path)
-    return spark.read.parquet(path)
+def condensed_rows(rows: DataFrame, out_dir: str, by: tuple[str, ...] = common.DIMENSIONS) -> DataFrame:
+    """Condense enriched rows by the dimensions that the report uses, store
+    them, and read them back."""
+    sums = cells.condense(rows, by)
+    return rows.sparkSession.read.schema(sums.schema).parquet(_write(sums, out_dir, "condensed"))
 
 
 def _write(df: DataFrame, out_dir: str, name: str, partition_by=()) -> str:
@@ -83,22 +85,67 @@ def branch_risk_summary(ranked_with_forecast: DataFrame) -> DataFrame:
              "forecast", "forecast_month")
 
 
+def write_triangles(rows: DataFrame, out: str) -> DataFrame:
+    """Write the triangles of report rows by band and as-of date; return them."""
+    found = triangles(rows)
+    path = _write(found, out, "vintage_report", ("band", "as_of"))
+    return rows.sparkSession.read.schema(found.schema).parquet(path).drop("as_of").select(
+        "band", "row_kind", "cohort", "age", "balance", "operations", "rate")
+
+
+def write_trends(rows: DataFrame, out: str) -> DataFrame:
+    """Write the cohort trends of report rows by section; return them."""
+    found = trends(rows)
+    return rows.sparkSession.read.schema(found.schema).parquet(_write(found, out, "cohort_trends", ("section",)))
+
+
 def entry_vintage_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The vintage tab from raw rows; the triangles are written partitioned
-    by band and as-of date."""
+    """The vintage tab from raw rows."""
     out = fresh_dir(spark, "vintage_tab")
-    rows = selection.report_rows(condensed_rows(spark, tables_dir, out))
-    path = _write(triangles(rows), out, "vintage_report", ("band", "as_of"))
-    return spark.read.parquet(path).select(
-        "band", "row_kind", "cohort", "age", "balance", "operations", "rate")
+    return write_triangles(selection.report_rows(condensed_rows(enriched(spark, tables_dir), out, ("unit",))), out)
+
+
+def selection_report(spark: SparkSession, tables_dir: str, units: Sequence[str] | None = ("PR", "CONSUMO"),
+                     channels: Sequence[str] | None = (config.CHANNEL_DIGITAL,),
+                     branches: Sequence[str] | None = None) -> DataFrame:
+    """Triangles and cohort trends for chosen units, channels and branches.
+
+    ``None`` keeps every value, an empty list none. Both tables are written;
+    the triangles are returned. The 24 cohorts are chosen before the selection,
+    the as-of date after it.
+    """
+    out = fresh_dir(spark, "selection")
+    by = ("unit", "channel") if branches is None else common.DIMENSIONS
+    window = selection.latest_cohorts(condensed_rows(enriched(spark, tables_dir), out, by))
+    rows = enrich.filter_portfolio(window, units, channels, branches)
+    write_trends(rows, out)
+    return write_triangles(rows, out)
+
+
+def report_on_workbooks(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """From closing workbooks (``ingest.read_landing_folder`` reads a folder of
+    them) to the triangles of the default selection.
+
+    Their rows go to a raw table and unreadable files to a quarantine, each
+    with its reason, next to the written report.
+    """
+    out = fresh_dir(spark, "workbook_report")
+    job = WorkbookIngest(spark, out)
+    job.ingest(files)
+    raw = job.rows().withColumnRenamed("path", "archivo")
+    return write_triangles(selection.report_rows(condensed_rows(enrich.enrich_snapshots(raw), out, ("unit",))), out)
+
+
+def workbook_vintage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The vintage triangles of every landed workbook."""
+    return report_on_workbooks(spark, read_workbook_files(spark, tables_dir))
 
 
 def entry_cohort_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cohort-trends tab from raw rows, written and returned."""
     out = fresh_dir(spark, "trends_tab")
-    rows = selection.report_rows(condensed_rows(spark, tables_dir, out))
-    path = _write(trends(rows), out, "cohort_trends", ("section",))
-    return spark.read.parquet(path)
+    return write_trends(
+        selection.report_rows(condensed_rows(enriched(spark, tables_dir), out, ("unit", "channel"))), out)
 
 
 def write_branch_risk(window: DataFrame, out: str) -> DataFrame:
@@ -116,14 +163,14 @@ def write_branch_risk(window: DataFrame, out: str) -> DataFrame:
 def entry_branch_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The branch-risk tab from raw rows."""
     out = fresh_dir(spark, "risk_tab")
-    window = selection.latest_cohorts(condensed_rows(spark, tables_dir, out))
+    window = selection.latest_cohorts(condensed_rows(enriched(spark, tables_dir), out, ("unit", "branch")))
     return write_branch_risk(window, out)
 
 
 def committee_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All three tabs in one job; returns the written tables and row counts."""
     out = fresh_dir(spark, "committee")
-    condensed = condensed_rows(spark, tables_dir, out)
+    condensed = condensed_rows(enriched(spark, tables_dir), out)
     window = selection.latest_cohorts(condensed)
     rows = selection.apply_default_selection(window)
     written = {
@@ -157,6 +204,9 @@ def request_selection_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB), compared with the jobs by the tests.
 ENTRY_VINTAGE_TRIANGLES_SQL = report_sql.VINTAGE_REPORT_SQL
+SELECTION_REPORT_SQL = report_sql.VINTAGE_REPORT_SQL.replace(
+    "r AS (SELECT * FROM w WHERE unit IN (SELECT unit FROM sel))",
+    "r AS (SELECT * FROM w WHERE unit IN ('PR', 'CONSUMO') AND channel = 'Digital')")
 ENTRY_BRANCH_RISK_SQL = risk_sql.BRANCH_RISK_REPORT_SQL.replace(
     "\nSELECT rk.unit, rk.band, rank,", ",\nbr AS (SELECT rk.unit, rk.band, rank,", 1) + """),
 ends AS (SELECT unit, band, count(*) AS n, arg_min(branch, rank) AS worst_branch,

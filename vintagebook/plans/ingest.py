@@ -14,7 +14,8 @@ from vintagebook.sources.tables import read_workbook_files
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook files of a landing folder, read as binary."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.xlsx").load(folder))
+            .option("pathGlobFilter", "*.xlsx").load(folder)
+            .withColumnRenamed("modificationTime", "modification_time"))
 
 
 class WorkbookIngest:

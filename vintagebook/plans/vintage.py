@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vintagebook import config
 from vintagebook.operators import cells
 from vintagebook.plans import common
-from vintagebook.plans.common import condensed, enriched
+from vintagebook.plans.common import condensed, enriched, report_rows
 
 
 def cohort_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,6 +33,15 @@ def vintage_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.rate_matrix(cells.vintage_rates(condensed(spark, tables_dir, ())))
 
 
+def vintage_matrix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's matrix with month headings: the as-of month, then back in
+    time, one for each age. No rows and plain headings if nothing is dated."""
+    rows = report_rows(spark, tables_dir)
+    matrix = cells.rate_matrix(cells.vintage_rates(rows))
+    as_of = rows.agg(F.max("close_date")).first()[0]
+    return matrix if as_of is None else cells.month_headings(matrix, as_of)
+
+
 def attach_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each unit's cohorts with the unit's as-of date."""
     return cells.attach_as_of(condensed(spark, tables_dir, ("unit",)), ("unit",))
