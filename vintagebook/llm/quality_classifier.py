@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
     label = labels.select(labels["doc_id"].alias("its_id"), (labels[label_col] == 1).alias("good")).where("good is not null")
     label = sample_by_id(label.where(~held_out(F.col("its_id"))), max_rows, "its_id")
     chosen = (texts.join(F.broadcast(label), F.col("doc_id") == F.col("its_id"))  # at most 2 * max_rows short rows
-              .coalesce(1).sortWithinPartitions("doc_id", "good", F.xxhash64("text")).select("text", "good"))
+              .repartition(1).sortWithinPartitions("doc_id", "good", F.xxhash64("text")).select("text", "good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, rows, good = Features(), [], []
@@ -152,6 +152,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS,
                                           "slope": [m.slope], "shift": [m.shift]})
 
     row = chosen.mapInArrow(run, "weights binary, bias double, slope double, shift double").first()
+    if row is None:  # no labelled document, so no task ran
+        return fit([], np.array([], bool))
     return Model(np.frombuffer(row["weights"], np.float32), row["bias"], row["slope"], row["shift"])
 
 
