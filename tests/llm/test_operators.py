@@ -177,6 +177,25 @@ def test_preference_prompt_is_the_common_prefix(spark):
     assert rows[1].rejected == "<|assistant|>\nBad<|end|>\n" and rows[2].rejected == ""
 
 
+def test_scores_of_odd_rows_and_of_no_labels(spark, docs, none):
+    labels = spark.createDataFrame([(4, 1), (7, 0), (8, None), (99, 1)], "doc_id long, quality int")
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels)).collect()
+    assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
+    untrained = quality_classifier.train(none, labels)
+    assert {r.score for r in quality_classifier.score(docs, untrained).collect()} == {0.5}
+    assert quality_classifier.score(none, untrained).count() == 0
+
+
+def test_personal_data_of_odd_rows(spark, docs, none):
+    tagger = personal_data.train(none)
+    texts = ["😀 mail jo.smith@mail.example.org now", None, "x" * 200_000 + " 10.20.30.40"]  # made up
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.base] for r in personal_data.find_personal_data(frame, tagger).collect()}
+    assert found == {0: [("email", 7, 32)], 1: [], 2: [("ip", 200_001, 200_012)]}
+    assert personal_data.find_personal_data(docs, tagger).count() == docs.count()
+    assert personal_data.find_personal_data(none, tagger).count() == 0
+
+
 def test_classifier_tells_held_out_rows_apart():
     features, rng = quality_classifier.Features(), np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("abcdefg"), 5))

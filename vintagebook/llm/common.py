@@ -94,8 +94,7 @@ def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataF
     of those, one stays. Only such repeated rows are shuffled with all their
     columns beyond the join.
     """
-    id_is = docs[id_col].eqNullSafe(F.col("kept_id"))
-    once = kept.where("copies = 1").select(F.col("doc_id").alias("kept_id"))
-    more = kept.where("copies > 1").select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(once, id_is, "left_semi")
-            .unionByName(docs.join(more, id_is, "left_semi").dropDuplicates([id_col])))
+    def having(ids: DataFrame) -> DataFrame:
+        ids = ids.select(F.col("doc_id").alias("kept_id"))
+        return docs.join(ids, docs[id_col].eqNullSafe(ids["kept_id"]), "left_semi")
+    return having(kept.where("copies = 1")).unionByName(having(kept.where("copies > 1")).dropDuplicates([id_col]))

@@ -186,7 +186,9 @@ def train(docs: DataFrame, max_texts: int = TRAINING_TEXTS, text_col: str = "tex
     """Train on passages of about ``max_texts`` documents with labelled personal
     data set in. One task."""
     texts = python_ready(id_and_text(docs, id_col, text_col))
-    chosen = sample_by_id(texts, max_texts).coalesce(1).sortWithinPartitions("doc_id", F.xxhash64("text")).select("text")
+    blank = texts.sparkSession.range(1).select(F.lit(None).cast(texts.schema["doc_id"].dataType).alias("doc_id"), F.lit("").alias("text"))
+    chosen = (sample_by_id(texts, max_texts).unionByName(blank)  # so that a task runs for an empty table too
+              .repartition(1).sortWithinPartitions("doc_id", F.xxhash64("text")).select("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = [t for batch in batches for t in batch.column("text").to_pylist()]
