@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +36,25 @@ class Features:
 
     def __init__(self) -> None:
         self.known = Remembered(self._hashes)
+        self.shapes = Remembered(lambda kinds: xxh64_intdigest(re.sub(rb"(.)\1+", rb"\1", kinds, flags=re.S)))
 
-    @staticmethod
-    def _hashes(word: bytes) -> tuple[int, int]:
-        shape = re.sub(rb"(.)\1+", rb"\1", word.translate(SHAPES), flags=re.S)
-        return xxh64_intdigest(word.lower()), xxh64_intdigest(shape)
+    def _hashes(self, word: bytes) -> bytes:
+        """The hashes of a word and of its shape, 8 bytes each."""
+        return pack("=QQ", xxh64_intdigest(word.lower()), self.shapes[word.translate(SHAPES)])
 
     def of(self, text: bytes) -> np.ndarray:
         words, known = text.split(), self.known
         if not words:
             return np.empty(0, np.int32)
-        hashes = np.array([known[w] for w in words], np.uint64)
+        hashes = np.frombuffer(b"".join([known[w] for w in words]), np.uint64).reshape(-1, 2)
         word, shape = hashes[:, 0], hashes[:, 1].copy()
         shape[1:][word[1:] == word[:-1]] = SAME_WORD
         grams, run = [word, shape * _MIX], shape
         for n in (2, 3):
             run = run[:-1] * _MIX + shape[n - 1:]
             grams.append(run * _MIX + np.uint64(n))
-        return np.unique(np.concatenate(grams) >> np.uint64(46)).astype(np.int32)
+        found = np.sort((np.concatenate(grams) >> np.uint64(46)).astype(np.int32))
+        return found[np.r_[True, found[1:] != found[:-1]]]
 
 
 @dataclass(frozen=True)
