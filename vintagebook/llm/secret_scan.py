@@ -69,11 +69,12 @@ def train(samples: DataFrame) -> str:
     half a time, so samples of one kind, or none, still give a usable table.
     """
     usable = samples.where(F.col("token").rlike("^[+-z]{2,}$") & F.col("is_random").isNotNull())
-    counts = (usable.select("is_random", F.explode(_pairs(F.col("token"))).alias("pair"))
-              .groupBy("is_random", "pair").count().collect())
+    tokens = usable.groupBy("is_random", "token").agg(F.count(F.lit(1)).alias("n"))  # each is taken apart once
+    counts = (tokens.select("is_random", "n", F.explode(_pairs(F.col("token"))).alias("pair"))
+              .groupBy("is_random", "pair").agg(F.sum("n").alias("n")).collect())
     seen = {True: [0.5] * N_CHARS ** 2, False: [0.5] * N_CHARS ** 2}
     for row in counts:
-        seen[row["is_random"]][row["pair"]] += row["count"]
+        seen[row["is_random"]][row["pair"]] += row["n"]
     shares = {}
     for kind, table in seen.items():
         rows = [table[i:i + N_CHARS] for i in range(0, len(table), N_CHARS)]
