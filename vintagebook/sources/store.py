@@ -4,7 +4,8 @@ Each update writes a complete new version next to the old ones, in a
 folder of its own; Spark's commit protocol marks it complete with a
 ``_SUCCESS`` file. Readers take the complete version with the highest tag,
 so a job that dies mid-write leaves the previous version in force, and a
-retried update simply writes another complete copy.
+retried update simply writes another complete copy. A table may drop the
+oldest versions that it wrote itself, so that frequent updates don't pile up.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,12 +29,21 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 class VersionedTable:
-    """A table stored as successive complete versions under ``path``."""
+    """A table stored as successive complete versions under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
+    With a ``schema``, a table without any version reads as an empty one. With
+    ``keep``, only so many of the versions written through this object stay;
+    versions of earlier runs are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = (),
+                 schema: StructType | None = None, keep: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.schema = schema
+        self.keep = keep
+        self._written: list[str] = []
 
     def versions(self) -> list[tuple[int, str]]:
         """Complete versions as (tag, path), oldest first."""
@@ -62,7 +73,7 @@ class VersionedTable:
     def read(self) -> DataFrame | None:
         v = self.versions()
         if not v:
-            return None
+            return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(v[-1][1])
 
     def write(self, df: DataFrame, tag: int) -> str:
@@ -72,4 +83,8 @@ class VersionedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(out)
+        self._written.append(out)
+        while self.keep and len(self._written) > self.keep:
+            fs, oldest, _ = _fs(self.spark, self._written.pop(0))
+            fs.delete(oldest, True)
         return out

@@ -30,6 +30,7 @@ RAW_SCHEMA = (
     "mes_apertura string, fecha_cierre string, bucket string, "
     "saldo_capital_total string, archivo string, cargado_en timestamp"
 )
+KEPT_VERSIONS = 3  # of a result table, for readers that are still on an earlier one
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -58,15 +59,11 @@ def keyed_merge(store: VersionedTable, keys: tuple[str, ...]):
             if batch.isEmpty():
                 return
             prev = store.read()
-            if prev is None:
-                merged = batch
-            else:
-                changed = batch.select(*keys)
-                # Null-safe, so groups with a null key (such as a null age) are replaced too.
-                same = [prev[k].eqNullSafe(changed[k]) for k in keys]
-                kept = prev.join(changed, reduce(lambda a, b: a & b, same), "left_anti")
-                merged = kept.unionByName(batch)
-            store.write(merged, batch_id)
+            changed = batch.select(*keys)
+            # Null-safe, so groups with a null key (such as a null age) are replaced too.
+            same = [prev[k].eqNullSafe(changed[k]) for k in keys]
+            kept = prev.join(changed, reduce(lambda a, b: a & b, same), "left_anti")
+            store.write(kept.unionByName(batch), batch_id)
         finally:
             batch.unpersist()
     return merge
@@ -75,8 +72,9 @@ def keyed_merge(store: VersionedTable, keys: tuple[str, ...]):
 def stream_aggregate(stream: DataFrame, keys: tuple[str, ...], aggs: list[Column],
                      state_dir: str, once: bool = True):
     """Keep ``aggs`` per ``keys`` of a stream in a stored table."""
-    store = VersionedTable(stream.sparkSession, os.path.join(state_dir, "table"))
     agg = stream.groupBy(*keys).agg(*aggs)
+    store = VersionedTable(stream.sparkSession, os.path.join(state_dir, "table"),
+                           schema=agg.schema, keep=KEPT_VERSIONS)
     writer = agg.writeStream.outputMode("update").foreachBatch(keyed_merge(store, keys))
     return _run(writer, os.path.join(state_dir, "checkpoint"), once), store
 
