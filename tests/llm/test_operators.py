@@ -221,6 +221,19 @@ def test_secrets_at_their_places(spark, data_root, docs, none):
     assert secret_scan.scan(none, secret_scan.train(secret_scan.labelled_samples(none))).count() == 0
 
 
+@pytest.mark.parametrize("table", ["sf0.001", None])
+def test_ordinary_tokens_with_digits_are_no_secrets(spark, data_root, none, table):
+    # Made-up names, numbers and keys.
+    clean = ["IMG_20190512_143022", "2021-03-04T12-30-00Z", "INV-2023-000123-A", "see example.com/uploads/2019/05/IMG_1234.jpg",
+             "550e8400-e29b-41d4-a716-446655440000", "files/6F9619FF-8B86-D011-B42D-00C04FC964FF", "release-v2-11-3-rc1",
+             "backup_2020_12_31_full", "ORD-2024-0098123", "MAX_BUFFER_SIZE_1024", "VID-20200101-WA0012"]
+    keys = ["Zx9Kq2LmW8vRt4YbN7cP", "550e8400-e29b-41d4-a716-446655440000/Zx9Kq2LmW8vRt4YbN7cP"]
+    docs = spark.read.parquet(os.path.join(data_root, table, "documents.parquet")) if table else none
+    ratios = secret_scan.train(secret_scan.labelled_samples(docs))
+    frame = spark.createDataFrame([(t,) for t in clean + keys], "text string")
+    assert [r.text for r in frame.where(secret_scan.has_secret(frame["text"], ratios)).collect()] == keys
+
+
 def test_personal_data_patterns_equal_plain_regular_expressions():
     # Made-up personal data.
     text = "a.b@c-d.org, @x, a@b@c.de 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (244) 555-4688 +12"

@@ -14,6 +14,7 @@ COLUMNS = "doc_id long, text string, kept_id string, doc_copies string, copies s
 def odd_rows():
     texts = [PLAIN.format(w) for w in ("harbour", "harbour", "lighthouse")]
     texts += [None, "", "  \n", "x", "boats " * 30_000, "password=hunter22 " + PLAIN.format("other")]
+    texts += [PLAIN.format("third") + " IMG_20190512_143022 2021-03-04T12-30-00Z 550e8400-e29b-41d4-a716-446655440000"]
     rows = [(i, t, "clash", None, "clash", "clash", i) for i, t in enumerate(texts)]
     return rows + [rows[2], (None, texts[0], None, None, None, None, None), (None,) * 7]
 

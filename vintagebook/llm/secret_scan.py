@@ -24,8 +24,19 @@ PATTERNS = (
 RANDOM = "random"
 #: A token that the models judge, and the characters that they know.
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
+LEAST_LENGTH = 16
 LEAST_RATIO = 1.0  # a character, on average
+#: Random by design but no secret, so it is left out when a token is judged.
+UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 FIRST_CHAR, N_CHARS = 43, 80  # '+' to 'z'
+#: Words that names of files, records and paths are made of.
+NAME_WORDS = """image photo scan screenshot video invoice order receipt report summary backup archive release version
+build update upload download file document content asset static public user account customer session request response
+server client worker cluster node region bucket table index query result config default service module package library
+source target object string buffer length number system network message event batch queue check master"""
+LETTERS = "abcdefghijklmnopqrstuvwxyz"
+#: Alphabets and keyboard rows.
+SERIES = f"{LETTERS}-{LETTERS.upper()}-0123456789-qwertyuiop-asdfghjkl-zxcvbnm"
 SPANS = "array<struct<start:int,end:int,kind:string,rank:int>>"
 
 
@@ -85,14 +96,16 @@ def train(samples: DataFrame) -> str:
 def random_spans(text: Column, ratios: str, least_ratio: float) -> Column:
     """Tokens whose average log-likelihood ratio a character is high enough.
     Only those with letters and digits count: numbers alone are of cards,
-    phones or orders, and letters alone are mostly names in code."""
+    phones or orders, and letters alone are mostly names in code. UUIDs don't
+    count, only what a token holds besides."""
     table = F.split(F.lit(ratios), ",").cast("array<float>")
-    spans = _matches(text, TOKEN, 0, 16, RANDOM, len(PATTERNS))
+    spans = _matches(text, TOKEN, 0, LEAST_LENGTH, RANDOM, len(PATTERNS))
 
     def is_random(span: Column) -> Column:
-        token = F.substr(text, span["start"] + 1, span["end"] - span["start"])
+        token = F.regexp_replace(F.substr(text, span["start"] + 1, span["end"] - span["start"]), UUID, "")
         total = F.aggregate(_pairs(token), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
-        return token.rlike("[A-Za-z]") & token.rlike("[0-9]") & (total >= least_ratio * F.length(token))
+        return ((F.length(token) >= LEAST_LENGTH) & token.rlike("[A-Za-z]") & token.rlike("[0-9]")
+                & (total >= least_ratio * F.length(token)))
     return F.filter(spans, is_random)
 
 
@@ -136,12 +149,41 @@ def as_text(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _ordinary(word: Column, place: Column) -> Column:
+    """A word made into an identifier, file name, path, date, version or order
+    number, by turns. Its digits come from a hash, so a word has few forms."""
+    number = F.xxhash64(word, F.pmod(place, F.lit(16)))
+    lower, upper = F.lower(word), F.upper(word)
+    digits = F.lpad(F.pmod(number, F.lit(1_000_000)).cast("string"), 6, "0")
+    letter = F.substr(F.lit(LETTERS + LETTERS.upper()), (F.pmod(number, F.lit(52)) + 1).cast("int"), F.lit(1))
+
+    def time(pattern: str) -> Column:
+        return F.date_format(F.timestamp_seconds(F.pmod(number, F.lit(2_000_000_000))), pattern)
+    forms = [
+        F.concat(word, F.lit("_id"), lower), F.concat(word, F.lit("-"), lower), F.concat(word, F.lit("/"), lower),
+        F.concat(word, F.lit("Of"), lower), F.concat(lower, F.initcap(word)), F.concat(upper, F.lit("_"), upper),
+        F.concat(upper, time("_yyyyMMdd_HHmmss")),
+        time("yyyy-MM-dd'T'HH-mm-ss'Z'"),
+        F.concat(lower, time("/yyyy/MM/"), word, F.lit("_"), F.substr(digits, F.lit(1), F.lit(4))),
+        F.concat(upper, time("-yyyy-"), digits, F.lit("-"), F.upper(letter)),
+        F.concat(lower, time("'-v'M-d-H/"), lower, time("m")),
+        F.concat(word, time("s_"), lower, time("-yyyy-MM-dd")),
+        F.concat(F.repeat(letter, F.lit(8)), F.lit("-" + SERIES)),
+    ]
+    turn = F.pmod(place, F.lit(len(forms)))
+    chosen = F.when(turn == 0, forms[0])  # unlike an array, makes only the form that is used
+    for i, form in enumerate(forms[1:], 1):
+        chosen = chosen.when(turn == i, form)
+    return chosen
+
+
 def labelled_samples(docs: DataFrame, rows: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Samples to train on when there are none: ``token, is_random``.
 
-    The words of about ``rows`` texts, joined as parts of identifiers are, stand
-    for ordinary ones; digests of the ids, in the usual alphabets of keys and
-    tokens, for random ones.
+    The words of about ``rows`` texts and some that are common in names, made
+    into identifiers, dates, paths and the like, stand for ordinary tokens;
+    digests of the ids, in the usual alphabets of keys and tokens, for random
+    ones.
     """
     chosen = sample_by_id(id_and_text(docs, id_col, text_col), rows)
     digest = [F.sha2(F.concat_ws("/", F.lit(i), F.col("doc_id").cast("string")), 256) for i in range(3)]
@@ -150,6 +192,9 @@ def labelled_samples(docs: DataFrame, rows: int = 2000, id_col: str = "doc_id",
         digest[0], F.regexp_replace(based, "=", ""), F.upper(F.regexp_replace(based, "[=+/]", "")),
         F.regexp_replace(F.base64(F.unhex(digest[2])), "[=+/]", ""))).alias("token"), F.lit(True).alias("is_random"))
     words = chosen.select(F.posexplode(F.regexp_extract_all("text", F.lit("[A-Za-z]{2,}"), F.lit(0))).alias("place", "word"))
-    joint = F.element_at(F.array(F.lit("_id"), F.lit("-"), F.lit("/"), F.lit("Of")), F.pmod("place", F.lit(4)) + 1)
-    ordinary = words.select(F.concat("word", joint, F.lower("word")).alias("token"), F.lit(False).alias("is_random"))
+    names = NAME_WORDS.split()
+    common = docs.sparkSession.range(64 * len(names)).select(
+        F.col("id").alias("place"), F.get(F.lit(names), F.pmod(F.floor(F.col("id") / 64), F.lit(len(names)))).alias("word"))
+    ordinary = words.unionByName(common).select(_ordinary(F.col("word"), F.col("place")).alias("token"),
+                                                F.lit(False).alias("is_random"))
     return random.unionByName(ordinary)
