@@ -29,7 +29,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates: that with the smallest id."""
-    return keep_rows(docs, simhash.near_duplicates(docs).where("doc_id <=> component_id"))
+    return keep_rows(docs, simhash.near_duplicates(docs).where("kept"))
 
 
 def drop_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -58,6 +58,17 @@ def test_near_stage_keeps_one_row_of_each_group(spark, tables):
         assert {0, 2, 3} <= set(ids) and not {1, 4, 5} & set(ids)
 
 
+def test_dedup_stages_tell_texts_with_the_same_id_apart(spark):
+    # Made-up texts; near copies differ in one word of many.
+    p, q, r, s = (" ".join(f"{w}{i * i % 97}" for i in range(300)) for w in "pqrs")
+    rows = [(None, p)] * 2 + [(None, q)] * 2 + [(None, r), (None, s), (None, s + " end"), (7, p + " end"), (7, q + " end"), (7, ""), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    exact = [(x.doc_id, x.text or "") for x in corpus_pipeline.drop_exact_duplicates(spark, docs, "").collect()]
+    assert sorted(exact, key=repr) == sorted({(i, t or "") for i, t in rows}, key=repr)
+    near = [(x.doc_id, (x.text or "-")[0]) for x in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(near, key=repr) == [(7, "-"), (7, "p"), (7, "q"), (None, "r"), (None, "s")]
+
+
 def test_secret_stage_drops_only_rows_with_secrets(spark, tables):
     rows, all_rows = run_stage(spark, corpus_pipeline.drop_secrets, tables)
     assert sorted(map(repr, rows)) == sorted(repr(r) for r in all_rows if "password" not in (r.text or ""))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagebook.session import shared_dir, ship_package
@@ -87,14 +87,26 @@ class Remembered(dict):
         return value
 
 
-def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept`` (``doc_id``, ``copies``).
+def text_digest(text: Column) -> Column:
+    """SHA-256 of a text; a null text reads as empty."""
+    return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)
 
-    ``copies`` says how many rows of ``docs`` carry the id with the same text;
-    of those, one stays. Only such repeated rows are shuffled with all their
-    columns beyond the join.
+
+def keep_rows(docs: DataFrame, kept: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row of ``docs`` for each id and text in ``kept`` (``doc_id,
+    text_sha256, copies``).
+
+    Different texts may share an id, above all a null one. ``copies`` is one
+    only if a single row of ``docs`` has the id and text; only others are
+    shuffled with all their columns beyond the join.
     """
-    def having(ids: DataFrame) -> DataFrame:
-        ids = ids.select(F.col("doc_id").alias("kept_id"))
-        return docs.join(ids, docs[id_col].eqNullSafe(ids["kept_id"]), "left_semi")
-    return having(kept.where("copies = 1")).unionByName(having(kept.where("copies > 1")).dropDuplicates([id_col]))
+    def having(keys: DataFrame) -> DataFrame:
+        keys = keys.select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha256"))
+        return docs.join(keys, docs[id_col].eqNullSafe(keys["kept_id"])
+                         & (text_digest(docs[text_col]) == keys["kept_sha256"]), "left_semi")
+    repeated = having(kept.where("copies > 1"))
+    # In a struct, columns of any name stay apart from the key.
+    once = (repeated.select(F.struct("*").alias("row"),
+                            repeated[id_col].alias("doc_id"), text_digest(repeated[text_col]).alias("text_sha256"))
+            .dropDuplicates(["doc_id", "text_sha256"]).select("row.*"))
+    return having(kept.where("copies = 1")).unionByName(once)

@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near duplicates it is in."""
-    return simhash.near_duplicates(read_documents(spark, tables_dir)).drop("copies")
+    return simhash.near_duplicates(read_documents(spark, tables_dir)).select("doc_id", "fingerprint", "component_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes
+from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
 from vintagebook.llm.components import components
 
 HASH_SEED = 42
@@ -45,15 +45,16 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, code``: each row's fingerprint, as a signed 64-bit integer."""
-    texts = python_ready(id_and_text(docs, id_col, text_col))
+    """``doc_id, text_sha256, code``: each row's fingerprint, as a signed 64-bit integer."""
+    texts = python_ready(id_and_text(docs, id_col, text_col)).withColumn("text_sha256", text_digest(F.col("text")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             codes = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(codes)], names=["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_sha256"), pa.array(codes)],
+                                             names=["doc_id", "text_sha256", "code"])
 
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, code long")
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, text_sha256 string, code long")
 
 
 class Forest:
@@ -176,24 +177,29 @@ def near_links(codes: DataFrame, max_bits: int = 4, bands: int = BANDS) -> DataF
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, bands: int = BANDS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id, copies`` of every document.
+    """``doc_id, fingerprint, component_id, kept, text_sha256, copies`` of every document.
 
     Documents link if their fingerprints differ in at most ``max_bits`` bits;
-    ``component_id`` is the smallest id reachable over links.
+    ``component_id`` is the smallest id reachable over links. One document of
+    each component is ``kept``: that with this id and, if several have it, the
+    smallest fingerprint.
 
     Texts shorter than a shingle count as one shingle; texts without words
     (null too) have fingerprint zero and link like others. Rows that repeat an
-    id with the same fingerprint are one document with so many ``copies``. Null
-    ids never name a component unless it has no other. An empty table gives an
-    empty result.
+    id with the same fingerprint are one document with so many ``copies``;
+    ``text_sha256`` is of one of their texts. Null ids never name a component unless
+    it has no other. An empty table gives an empty result.
     """
     rows = checkpointed(fingerprints(docs, shingle_words, id_col, text_col)
-                        .groupBy("doc_id", "code").agg(F.count(F.lit(1)).alias("copies")))
+                        .groupBy("doc_id", "code").agg(F.count(F.lit(1)).alias("copies"), F.min("text_sha256").alias("text_sha256")))
     codes = checkpointed(rows.groupBy("code").agg(F.min("doc_id").alias("least_id")))
     roots = checkpointed(components(near_links(codes, max_bits, bands)))
     rooted = (codes.join(roots, codes["code"] == roots["node"], "left")
               .select("code", "least_id", F.coalesce("root", "code").alias("root")))
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    names = rooted.join(named, "root").select("code", "component_id")
+    first = F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "code"))
+    named = rooted.groupBy("root").agg(first.alias("first"))
+    names = rooted.join(named, "root").select(
+        rooted["code"], F.col("first.least_id").alias("component_id"), (rooted["code"] == F.col("first.code")).alias("is_first"))
     return rows.join(names, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id", "copies")
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id",
+        (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"), "text_sha256", "copies")
