@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vintagebook.llm import (
     byte_bpe, char_tagger, exact_dedup, packing, personal_data, preferences, quality_classifier, quality_rules,
@@ -147,6 +148,20 @@ def test_exact_duplicates_even_when_fingerprints_collide(docs, none, primes):
     assert exact_dedup.exact_duplicates(none).count() == 0
 
 
+def test_texts_without_ids_meet_only_their_own(spark):
+    # Made-up texts: each once without an id, and half of them twice.
+    texts = [f"text {i}" for i in range(40)]
+    docs = spark.createDataFrame([(None, t) for t in texts + texts[:20]] + list(enumerate(texts)), "doc_id long, text string")
+    keys = docs.where("doc_id is null").select("doc_id", F.sha2("text", 256).alias("digest")).distinct()
+    assert exact_dedup._with_text(docs, keys, "doc_id", "digest").count() == 60
+    for primes in [(2_147_483_647, 2_147_483_629), (2, 3)]:  # the second collides
+        rows = exact_dedup.exact_duplicates(docs, fingerprint=exact_dedup.Fingerprint(primes=primes, chunk_bytes=4)).collect()
+        assert sorted((r.keep_id, r.group_size, r.copies, r.kept) for r in rows) == sorted(
+            x for i in range(40) for x in [(i, 2, 1, True), (i, 2, 2 if i < 20 else 1, False)])
+    no_ids = exact_dedup.exact_duplicates(docs.where("doc_id is null"), fingerprint=exact_dedup.Fingerprint(primes=(2, 3)))
+    assert {(r.group_size, r.kept) for r in no_ids.collect()} == {(1, True)}
+
+
 def test_chunk_hashes_add_up():
     whole, parts = exact_dedup.Fingerprint(chunk_bytes=100), exact_dedup.Fingerprint(chunk_bytes=7)
     text = bytes(range(90))

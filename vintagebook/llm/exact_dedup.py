@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes
+from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
 
 CHUNK_BYTES = 1 << 16
 MEMBERS_PER_TASK = 2000
@@ -112,30 +112,41 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .drop("tag"))
 
 
+def _with_text(texts: DataFrame, rows: DataFrame, id_col: str, digest_col: str) -> DataFrame:
+    """``rows`` with the ``text`` that has their id and digest. Many texts can
+    share an id, above all a null one, so the id alone would pair them all."""
+    text_of = texts.select(F.col("doc_id").alias("its_id"), text_digest(F.col("text")).alias("its_sha256"), "text")
+    return rows.join(text_of, rows[id_col].eqNullSafe(text_of["its_id"])
+                     & (rows[digest_col] == text_of["its_sha256"])).drop("its_id", "its_sha256")
+
+
 def _differing(texts: DataFrame, members: DataFrame, chunk_bytes: int) -> DataFrame:
-    """The ``members`` (``doc_id, keep_id, n_members``) whose text differs from
-    that of ``keep_id``.
+    """The ``members`` (``doc_id, text_sha256, keep_id, keep_sha256, n_members``)
+    whose text differs from that of ``keep_id`` and ``keep_sha256``.
 
     Texts meet in chunks, and the members of a large group meet copies of the
     kept text in several tasks.
     """
     kind = texts.schema["doc_id"].dataType.simpleString()
     parts = F.ceil(F.col("n_members") / MEMBERS_PER_TASK).cast("int")
-    schema = f"keep_id {kind}, doc_id {kind}, part int, chunk int, bytes_after long, data binary"
+    key = ["keep_id", "keep_sha256"]
+    schema = (f"keep_id {kind}, keep_sha256 string, doc_id {kind}, text_sha256 string, part int, "
+              "chunk int, bytes_after long, data binary")
 
     def chunks(rows: DataFrame) -> DataFrame:
-        return rows.select("keep_id", "doc_id", "part", "text").mapInArrow(_cut(chunk_bytes), schema)
+        return rows.select(*key, "doc_id", "text_sha256", "part", "text").mapInArrow(_cut(chunk_bytes), schema)
 
-    text_of = texts.withColumnRenamed("doc_id", "its_id")
     own = members.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts).cast("int"))
-    kept = (members.select("keep_id", parts.alias("parts")).distinct()
-            .select("keep_id", F.col("keep_id").alias("doc_id"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    theirs = chunks(own.join(text_of, own["doc_id"].eqNullSafe(text_of["its_id"])))
-    first = chunks(kept.join(text_of, kept["keep_id"].eqNullSafe(text_of["its_id"]))).select(
-        F.col("keep_id").alias("k"), F.col("part").alias("p"), F.col("chunk").alias("c"), F.col("data").alias("kept_data"))
-    met = theirs.join(first, theirs["keep_id"].eqNullSafe(first["k"]) & (theirs["part"] == first["p"])
-                      & (theirs["chunk"] == first["c"]), "left")
-    return met.where(~F.col("data").eqNullSafe(F.col("kept_data"))).select("doc_id").distinct()
+    theirs = chunks(_with_text(texts, own, "doc_id", "text_sha256"))
+    kept = (_with_text(texts, members.select(*key, parts.alias("parts")).distinct(), *key)
+            .dropDuplicates(key)  # rows can repeat both id and text
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"doc_id": F.col("keep_id"), "text_sha256": F.col("keep_sha256")}))
+    first = chunks(kept).select(F.col("keep_id").alias("k"), F.col("keep_sha256").alias("s"), F.col("part").alias("p"),
+                                F.col("chunk").alias("c"), F.col("data").alias("kept_data"))
+    met = theirs.join(first, theirs["keep_id"].eqNullSafe(first["k"]) & (theirs["keep_sha256"] == first["s"])
+                      & (theirs["part"] == first["p"]) & (theirs["chunk"] == first["c"]), "left")
+    return met.where(~F.col("data").eqNullSafe(F.col("kept_data"))).select("doc_id", "text_sha256").distinct()
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -152,10 +163,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = id_and_text(docs, id_col, text_col)
     rows = checkpointed(fingerprints(docs, id_col, text_col, fingerprint))
     key = ["n_bytes", "h1", "h2"]
-    groups = rows.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = (rows.groupBy(*key).agg(F.max(F.struct("doc_id", "text_sha256")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+              .select(*key, F.col("keep.doc_id").alias("keep_id"), F.col("keep.text_sha256").alias("keep_sha256"), "group_size"))
     grouped = rows.join(groups, key)
-    members = (grouped.where("group_size > 1 and not (doc_id <=> keep_id)")
-               .select("doc_id", "keep_id", F.col("group_size").alias("n_members")))
+    members = (grouped.where("group_size > 1 and not (doc_id <=> keep_id and text_sha256 = keep_sha256)")
+               .select("doc_id", "text_sha256", "keep_id", "keep_sha256", F.col("group_size").alias("n_members")))
+    grouped = grouped.drop("keep_sha256")
     collided = checkpointed(_differing(texts, members, fingerprint.chunk_bytes))
     if not collided.isEmpty():
         grouped = _regroup(texts, grouped, collided, key)
@@ -165,8 +178,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def _regroup(texts: DataFrame, grouped: DataFrame, collided: DataFrame, key: list[str]) -> DataFrame:
     """Group anew, by the text itself, every fingerprint that a differing text shares."""
-    collided = collided.select(F.col("doc_id").alias("its_id"))
-    shared = (grouped.join(collided, F.col("doc_id").eqNullSafe(F.col("its_id")), "left_semi")
+    collided = collided.select(F.col("doc_id").alias("its_id"), F.col("text_sha256").alias("its_sha256"))
+    shared = (grouped.join(collided, F.col("doc_id").eqNullSafe(F.col("its_id"))
+                           & (F.col("text_sha256") == F.col("its_sha256")), "left_semi")
               .select(*key).distinct())
     rows = grouped.drop("keep_id", "group_size")
     text_of = texts.select(F.col("doc_id").alias("its_id"), "text").distinct()
