@@ -249,6 +249,17 @@ def test_ordinary_tokens_with_digits_are_no_secrets(spark, data_root, none, tabl
     assert [r.text for r in frame.where(secret_scan.has_secret(frame["text"], ratios)).collect()] == keys
 
 
+def test_random_letters_are_secrets_and_names_are_not(spark, data_root):
+    # Made-up keys and names.
+    keys = ["key qZxKvTmWbRjYhNcPfLdG", "kQzWvXbTnJrMpHyLcDgF"]
+    names = ["someVeryLongIdentifierName", "MAX_BUFFER_SIZE_LIMIT", "java/util/concurrent/atomic", "xoxoxoxoxoxoxoxoxo",
+             "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "XXXXXXXXXXXXXXXXXXXX", "internationalization", "XMLHttpRequestEventTarget"]
+    ratios = secret_scan.train(secret_scan.labelled_samples(
+        spark.read.parquet(os.path.join(data_root, "sf0.001", "documents.parquet"))))
+    frame = spark.createDataFrame([(t,) for t in keys + names], "text string")
+    assert [r.text for r in frame.where(secret_scan.has_secret(frame["text"], ratios)).collect()] == keys
+
+
 def test_personal_data_patterns_equal_plain_regular_expressions():
     # Made-up personal data.
     text = "a.b@c-d.org, @x, a@b@c.de 1.2.3.4 999.1.1.1, 4111 1111 1111 1111, +1 (244) 555-4688 +12"

@@ -26,6 +26,9 @@ RANDOM = "random"
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 LEAST_LENGTH = 16
 LEAST_RATIO = 1.0  # a character, on average
+#: Letters alone are mostly names, some in languages that the models don't know.
+#: They need so many times the ratio, and so many different characters.
+LETTERS_FACTOR, LETTERS_LEAST_KINDS = 2.5, 8
 #: Random by design but no secret, so it is left out when a token is judged.
 UUID = r"(?i)(?<![0-9a-z])[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}(?![0-9a-z])"
 FIRST_CHAR, N_CHARS = 43, 80  # '+' to 'z'
@@ -95,17 +98,18 @@ def train(samples: DataFrame) -> str:
 
 def random_spans(text: Column, ratios: str, least_ratio: float) -> Column:
     """Tokens whose average log-likelihood ratio a character is high enough.
-    Only those with letters and digits count: numbers alone are of cards,
-    phones or orders, and letters alone are mostly names in code. UUIDs don't
-    count, only what a token holds besides."""
+    Numbers alone don't count, as they are of cards, phones or orders; letters
+    alone have a stricter limit. UUIDs don't count either, only what a token
+    holds besides."""
     table = F.split(F.lit(ratios), ",").cast("array<float>")
     spans = _matches(text, TOKEN, 0, LEAST_LENGTH, RANDOM, len(PATTERNS))
 
     def is_random(span: Column) -> Column:
         token = F.regexp_replace(F.substr(text, span["start"] + 1, span["end"] - span["start"]), UUID, "")
         total = F.aggregate(_pairs(token), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
-        return ((F.length(token) >= LEAST_LENGTH) & token.rlike("[A-Za-z]") & token.rlike("[0-9]")
-                & (total >= least_ratio * F.length(token)))
+        varied = F.size(F.array_distinct(F.split(token, ""))) >= LETTERS_LEAST_KINDS
+        return ((F.length(token) >= LEAST_LENGTH) & token.rlike("[A-Za-z]") & (total >= least_ratio * F.length(token))
+                & (token.rlike("[0-9]") | (varied & (total >= LETTERS_FACTOR * least_ratio * F.length(token)))))
     return F.filter(spans, is_random)
 
 
