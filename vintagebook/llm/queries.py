@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagebook.llm import (
-    byte_bpe, exact_dedup, packing, personal_data, quality_classifier, quality_rules, secret_scan, sharding, simhash,
+    byte_bpe, collocations, concatenation, exact_dedup, packing, personal_data, quality_classifier, quality_rules, secret_scan,
+    sharding, simhash,
 )
 from vintagebook.llm.common import read_documents
 from vintagebook.sources.tables import read_table
@@ -92,3 +93,13 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(read_documents(spark, tables_dir), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_documents(spark, tables_dir))
+
+
+def unpadded_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pieces of documents in training sequences of 1024 tokens, cut freely."""
+    return concatenation.concatenate_and_cut(read_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"))
