@@ -9,6 +9,7 @@ favour of the first marks it as a secret. Everything runs as Spark expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,36 +42,57 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: Alphabets and keyboard rows.
 SERIES = f"{LETTERS}-{LETTERS.upper()}-0123456789-qwertyuiop-asdfghjkl-zxcvbnm"
 SPANS = "array<struct<start:int,end:int,kind:string,rank:int>>"
+STRETCH = 256  # values that a running total takes together
 
 
-def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
-    """Leftmost matches that don't overlap, as ``SPANS``, in code points.
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """For each value: it and all before it, merged.
+
+    A list that grows is copied each time, so values are merged in stretches
+    first, then the ends of the stretches; the time stays near linear.
+    """
+    def grow(part: Column) -> Column:
+        return F.aggregate(F.slice(part, 2, F.size(part)), F.slice(part, 1, 1),
+                           lambda done, x: F.concat(done, F.array(merge(F.try_element_at(done, F.lit(-1)), x))))
+
+    def join(parts: Column, ends: Column) -> Column:
+        return F.flatten(F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(
+            _once(F.get(ends, i - 1), lambda end: F.transform(part, lambda x: merge(end, x))))))
+    return _once(values, lambda v: _once(
+        F.transform(F.sequence(F.lit(1), F.greatest(F.size(v), F.lit(1)), F.lit(STRETCH)), lambda at: grow(F.slice(v, at, STRETCH))),
+        lambda parts: _once(grow(F.transform(parts, lambda part: F.try_element_at(part, F.lit(-1)))), lambda ends: join(parts, ends))))
+
+
+def _matches(text: Column, pattern: str, group: int, least: int, kind: str, rank: int,
+             judge: Callable[[Column], Column] | None = None) -> Column:
+    """Leftmost matches that don't overlap, as ``SPANS``, in code points; only
+    those whose text ``judge`` accepts, if given.
 
     The text between matches and the matches themselves alternate, so their
     lengths add up to each match's place.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    parts = F.arrays_zip(F.split(text, pattern).alias("gap"), found.alias("hit"), counted.alias("part"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def step(so_far: Column, x: Column) -> Column:
-        begin = so_far["at"] + F.length(x["gap"])
-        end = begin + F.length(x["hit"])
-        span = F.struct(begin.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), F.lit(rank).alias("rank"))
-        return F.struct(F.coalesce(end, begin).alias("at"),
-                        F.when(F.length(x["part"]) >= least, F.concat(so_far["spans"], F.array(span)))
-                        .otherwise(so_far["spans"]).alias("spans"))
 
-    spans = F.aggregate(parts, start, step, lambda x: x["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
+    def placed(hits: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern), F.lit(1), F.size(hits)), hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        parts = F.arrays_zip(hits.alias("hit"), counted.alias("part"), _running(lengths, lambda a, b: a + b).alias("end"))
+        kept = F.filter(parts, lambda x: (F.length(x["part"]) >= least) & (judge(x["hit"]) if judge else F.lit(True)))
+        return F.transform(kept, lambda x: F.struct(
+            (x["end"] - F.length(x["hit"])).alias("start"), x["end"].alias("end"), F.lit(kind).alias("kind"), F.lit(rank).alias("rank")))
+    return F.when(text.rlike(pattern), _once(found, placed).cast(SPANS)).otherwise(F.array().cast(SPANS))
 
 
 def _pairs(token: Column) -> Column:
     """For each character but the first: its place in a table of pairs."""
-    def code(i: Column) -> Column:
-        return F.ascii(F.substr(token, i, F.lit(1))) - FIRST_CHAR
-    return F.transform(F.sequence(F.lit(2), F.length(token)), lambda i: code(i - 1) * N_CHARS + code(i))
+    codes = F.transform(F.split(token, ""), lambda c: F.ascii(c) - FIRST_CHAR)
+    return _once(codes, lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c)),
+                                             lambda a, b: a * N_CHARS + b))
 
 
 def train(samples: DataFrame) -> str:
@@ -102,15 +124,15 @@ def random_spans(text: Column, ratios: str, least_ratio: float) -> Column:
     alone have a stricter limit. UUIDs don't count either, only what a token
     holds besides."""
     table = F.split(F.lit(ratios), ",").cast("array<float>")
-    spans = _matches(text, TOKEN, 0, LEAST_LENGTH, RANDOM, len(PATTERNS))
 
-    def is_random(span: Column) -> Column:
-        token = F.regexp_replace(F.substr(text, span["start"] + 1, span["end"] - span["start"]), UUID, "")
+    def is_random(token: Column) -> Column:
         total = F.aggregate(_pairs(token), F.lit(0.0), lambda s, pair: s + F.get(table, pair))
         varied = F.size(F.array_distinct(F.split(token, ""))) >= LETTERS_LEAST_KINDS
-        return ((F.length(token) >= LEAST_LENGTH) & token.rlike("[A-Za-z]") & (total >= least_ratio * F.length(token))
-                & (token.rlike("[0-9]") | (varied & (total >= LETTERS_FACTOR * least_ratio * F.length(token)))))
-    return F.filter(spans, is_random)
+        return ((F.length(token) >= LEAST_LENGTH) & token.rlike("[A-Za-z]") & _once(total, lambda t: (
+            t >= least_ratio * F.length(token)) & (token.rlike("[0-9]") | (
+                varied & (t >= LETTERS_FACTOR * least_ratio * F.length(token))))))
+    return _matches(text, TOKEN, 0, LEAST_LENGTH, RANDOM, len(PATTERNS),
+                    lambda hit: _once(F.regexp_replace(hit, UUID, ""), is_random))
 
 
 def scan(docs: DataFrame, ratios: str, least_ratio: float = LEAST_RATIO, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -128,11 +150,24 @@ def scan(docs: DataFrame, ratios: str, least_ratio: float = LEAST_RATIO, id_col:
     base = F.array_sort(F.concat(*(_matches(text, pattern, group, least, kind, rank)
                                    for rank, (kind, pattern, group, least) in enumerate(PATTERNS))), _by_place)
     found = texts.select("doc_id", base.alias("base"), random_spans(text, ratios, least_ratio).alias("random"))
+    both = F.when((F.size("base") == 0) | (F.size("random") == 0), F.concat("base", "random")).otherwise(
+        _without_overlaps(F.array_sort(F.concat("base", "random"), _by_place)))
+    return found.select("doc_id", "base", both.alias("spans"))
+
 
-    def is_new(span: Column) -> Column:
-        return ~F.exists("base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
-    return found.select("doc_id", "base",
-                        F.array_sort(F.concat("base", F.filter("random", is_new)), _by_place).alias("spans"))
+def _without_overlaps(spans: Column) -> Column:
+    """Leave out the models' spans that overlap a pattern's. ``spans`` are in order.
+
+    It is enough to know how far the patterns' spans before reach, and where the
+    next one starts.
+    """
+    def of_patterns(all_spans: Column, place: str, otherwise: int) -> Column:
+        return F.transform(all_spans, lambda s: F.when(s["rank"] < len(PATTERNS), s[place]).otherwise(otherwise))
+    return _once(spans, lambda s: F.transform(F.filter(F.arrays_zip(
+        s.alias("span"), _running(of_patterns(s, "end", 0), F.greatest).alias("reach"),
+        F.reverse(_running(F.reverse(of_patterns(s, "start", 2 ** 31 - 1)), F.least)).alias("next")),
+        lambda x: (x["span"]["rank"] < len(PATTERNS)) | ((x["reach"] <= x["span"]["start"]) & (x["next"] >= x["span"]["end"]))),
+        lambda x: x["span"]))
 
 
 def has_secret(text: Column, ratios: str, least_ratio: float = LEAST_RATIO) -> Column:
