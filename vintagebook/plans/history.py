@@ -55,11 +55,11 @@ def product_vintage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB), compared with the jobs by the tests.
 _E = "WITH " + common.ENRICHED_SNAPSHOTS_SQL + ",\n"
-_CURRENT = _E + """cur AS (
+CURRENT_SQL = _E + """cur AS (
   SELECT *, CAST(date_trunc('month', close_date) AS DATE) AS close_month FROM e WHERE close_date IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY numero_credito, close_date ORDER BY cargado_en DESC, archivo DESC) = 1)"""
 
-ROLL_RATES_SQL = _CURRENT + f""",
+ROLL_RATES_SQL = CURRENT_SQL + f""",
 m AS (SELECT *, coalesce(bucket, 'nan') AS b FROM cur
   QUALIFY row_number() OVER (PARTITION BY numero_credito, close_month ORDER BY close_date DESC) = 1),
 months AS (SELECT close_month, lead(close_month) OVER (ORDER BY close_month) AS next_month
@@ -73,7 +73,7 @@ s AS (SELECT unit, close_month, from_bucket, to_bucket, count(*) AS loans,
 t AS (SELECT *, sum(balance) OVER (PARTITION BY unit, close_month, from_bucket) AS total FROM s)
 SELECT unit, close_month, from_bucket, to_bucket, loans, balance, {common.sql_rate('balance', 'total')} AS share FROM t"""
 
-EVER_DELINQUENT_CURVES_SQL = _CURRENT + f""",
+EVER_DELINQUENT_CURVES_SQL = CURRENT_SQL + f""",
 c AS (SELECT * FROM cur WHERE cohort IS NOT NULL),
 {common.AGES_SQL}, {common.BANDS_SQL},
 n AS (SELECT cohort, count(DISTINCT numero_credito) AS loans FROM c GROUP BY cohort),
@@ -84,7 +84,7 @@ d AS (SELECT n.cohort, band, ages.age, loans,
       WHERE CAST(n.cohort + to_months(ages.age) AS DATE) <= (SELECT max(close_month) FROM c))
 SELECT cohort, band, age, loans, ever_delinquent, {common.sql_rate('ever_delinquent', 'loans')} AS rate FROM d"""
 
-CLOSING_RESTATEMENTS_SQL = _CURRENT + f""",
+CLOSING_RESTATEMENTS_SQL = CURRENT_SQL + f""",
 d AS (SELECT *, CAST(date_trunc('month', close_date) AS DATE) AS close_month FROM e WHERE close_date IS NOT NULL),
 f AS (SELECT close_month, archivo, cargado_en FROM d
   QUALIFY row_number() OVER (PARTITION BY close_month ORDER BY cargado_en, archivo) = 1),

@@ -2,9 +2,10 @@
 
 Spark has no spreadsheet source, so workbooks are read as binary files
 (``spark.read.format("binaryFile")`` or a landed listing with the same
-columns) and decoded on the executors with ``mapInArrow``: one workbook is
-one unit of work, decoded with the standard library's ``zipfile`` and
-``xml.etree`` in a streaming pass over the sheet. Files that cannot be read
+columns) and decoded on the executors with ``mapInArrow``: files are spread over
+tasks, and each is decoded with the standard library's ``zipfile`` and
+``xml.etree`` in a streaming pass over the sheet, whose rows leave the task in
+batches of bounded size. Files that cannot be read
 are not dropped silently; they come out as ``bad`` records with a reason.
 """
 
@@ -31,6 +32,7 @@ PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 REASON_UNREADABLE = "unreadable"
 REASON_NO_SHEET = "no sheet"
 REASON_MISSING_COLUMN = "missing column"
+ROWS_AT_ONCE = 5000
 
 TEXT_COLUMNS = tuple(c for c in config.WORKBOOK_HEADERS if c != "numero_credito")
 PARSED_SCHEMA = (
@@ -85,7 +87,21 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         data = zf.read("xl/sharedStrings.xml")
     except KeyError:
         return []
-    return [_text_of(si) for si in ElementTree.fromstring(data).iter(f"{MAIN_NS}si")]
+    return [_text_of(si) for si in _elements(io.BytesIO(data), "si")]
+
+
+def _elements(stream, tag: str) -> Iterator[ElementTree.Element]:
+    """Elements of one kind as they are read; the tree forgets each after use."""
+    open_elements = []
+    for event, elem in ElementTree.iterparse(stream, events=("start", "end")):
+        if event == "start":
+            open_elements.append(elem)
+            continue
+        open_elements.pop()
+        if elem.tag == MAIN_NS + tag:
+            yield elem
+            if open_elements:
+                open_elements[-1].remove(elem)
 
 
 def _cell_value(c, strings: list[str]) -> str | None:
@@ -132,15 +148,12 @@ def read_workbook(content: bytes, sheet_name: str = config.WORKBOOK_SHEET,
     columns: dict[int, str] | None = None
     row_no = 0
     try:
-        for _, elem in ElementTree.iterparse(stream, events=("end",)):
-            if elem.tag != f"{MAIN_NS}row":
-                continue
+        for elem in _elements(stream, "row"):
             row_no = int(elem.get("r") or row_no + 1)  # rows may leave their number out
             values: dict[int, str | None] = {}
             for pos, c in enumerate(elem.iter(f"{MAIN_NS}c"), start=1):
                 ref = c.get("r")
                 values[_column_index(ref) if ref else pos] = _cell_value(c, strings)
-            elem.clear()
             if columns is None:
                 columns = {i: v for i, v in values.items() if v in headers}
                 missing = set(headers) - set(columns.values())
@@ -156,60 +169,53 @@ def read_workbook(content: bytes, sheet_name: str = config.WORKBOOK_SHEET,
         raise WorkbookError(REASON_MISSING_COLUMN, "empty sheet")
 
 
+def _decode_file(content: bytes) -> Iterator[list[tuple]]:
+    """Records of one workbook, at most ``ROWS_AT_ONCE`` at a time. If it turns
+    out to be unusable, a last ``bad`` record says why."""
+    records = []
+    try:
+        for row_no, rec in read_workbook(content):
+            records.append(("row", row_no, whole_number(rec["numero_credito"]), *(rec[c] for c in TEXT_COLUMNS), None))
+            if len(records) == ROWS_AT_ONCE:
+                yield records
+                records = []
+    except WorkbookError as err:
+        records = [("bad", None, None, *(None for _ in TEXT_COLUMNS), err.reason)]
+    if records:
+        yield records
+
+
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    out_schema = None
+    kinds = [pa.string(), pa.int32(), pa.int64(), *(pa.string() for _ in TEXT_COLUMNS), pa.string()]
     for batch in batches:
-        paths = batch.column("path").to_pylist()
         times = batch.column("modification_time")
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            rows = {k: [] for k in ("kind", "row_number", "numero_credito", "reason",
-                                    *TEXT_COLUMNS)}
-            try:
-                for row_no, rec in read_workbook(contents[i].as_py()):
-                    rows["kind"].append("row")
-                    rows["row_number"].append(row_no)
-                    rows["numero_credito"].append(whole_number(rec["numero_credito"]))
-                    rows["reason"].append(None)
-                    for c in TEXT_COLUMNS:
-                        rows[c].append(rec[c])
-            except WorkbookError as err:
-                rows = {k: [None] for k in rows}
-                rows["kind"], rows["reason"] = ["bad"], [err.reason]
-            n = len(rows["kind"])
-            if n == 0:
-                continue
-            ts = pa.array([times[i].as_py()] * n, type=times.type)
-            arrays = [pa.array(rows["kind"], pa.string()),
-                      pa.array([path] * n, pa.string()),
-                      pa.array(rows["row_number"], pa.int32()),
-                      pa.array(rows["numero_credito"], pa.int64()),
-                      *[pa.array(rows[c], pa.string()) for c in TEXT_COLUMNS],
-                      ts,
-                      pa.array(rows["reason"], pa.string())]
-            names = ["kind", "path", "row_number", "numero_credito", *TEXT_COLUMNS,
-                     "cargado_en", "reason"]
-            rb = pa.RecordBatch.from_arrays(arrays, names=names)
-            if out_schema is None:
-                out_schema = rb.schema
-            yield rb
+        for path, time, content in zip(batch.column("path"), times, batch.column("content")):
+            for records in _decode_file(content.as_py()):
+                kind, row_number, *values, reason = (pa.array(c, k) for c, k in zip(zip(*records), kinds))
+                yield pa.RecordBatch.from_arrays(
+                    [kind, pa.array([path.as_py()] * len(records), pa.string()), row_number, *values,
+                     pa.array([time.as_py()] * len(records), times.type), reason],
+                    names=["kind", "path", "row_number", "numero_credito", *TEXT_COLUMNS, "cargado_en", "reason"])
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode binary workbook files into tagged records.
 
     ``files`` has ``path``, ``modification_time`` and ``content`` (the
-    binaryFile layout). Each valid file gives one ``row`` record per data
-    row; each invalid file one ``bad`` record with its reason.
+    binaryFile layout). Each file gives one ``row`` record per data row. An
+    invalid file gives one ``bad`` record with its reason; records of rows read
+    before it turned out so are left out by ``workbook_rows``.
     """
     ship_package(files.sparkSession)
     slim = files.select("path", "modification_time", "content")
-    return slim.mapInArrow(_decode_batches, PARSED_SCHEMA)
+    # A listing may hold all its files in one split; by path they spread over tasks.
+    return slim.repartition("path").mapInArrow(_decode_batches, PARSED_SCHEMA)
 
 
 def workbook_rows(decoded: DataFrame) -> DataFrame:
     """The raw snapshot rows of the valid files."""
-    return decoded.where(F.col("kind") == "row").select(*ROW_COLUMNS)
+    return (decoded.where(F.col("kind") == "row").select(*ROW_COLUMNS)
+            .join(bad_files(decoded).select("path"), "path", "left_anti"))
 
 
 def bad_files(decoded: DataFrame) -> DataFrame:
