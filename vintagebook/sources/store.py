@@ -66,6 +66,16 @@ class VersionedTable:
         return [(st.getPath().getName(), st.getPath().toString())
                 for st in fs.listStatus(root) if st.isDirectory()]
 
+    def newest_parts(self, column: str) -> dict[str, str]:
+        """For tables whose versions rewrite only some values of a partition
+        column: the newest folder of each value, by the folder's name."""
+        latest: dict[str, str] = {}
+        for _, version in reversed(self.versions()):
+            for name, path in self.children(version):
+                if name.startswith(f"{column}=") and name not in latest:
+                    latest[name] = path
+        return latest
+
     def latest_tag(self) -> int | None:
         v = self.versions()
         return v[-1][0] if v else None

@@ -42,7 +42,7 @@ def snapshot_stream(spark: SparkSession, landing: str, max_files: int = 1) -> Da
             .parquet(landing))
 
 
-def _run(writer, checkpoint: str, once: bool = True):
+def run_stream(writer, checkpoint: str, once: bool = True):
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
@@ -76,7 +76,7 @@ def stream_aggregate(stream: DataFrame, keys: tuple[str, ...], aggs: list[Column
     store = VersionedTable(stream.sparkSession, os.path.join(state_dir, "table"),
                            schema=agg.schema, keep=KEPT_VERSIONS)
     writer = agg.writeStream.outputMode("update").foreachBatch(keyed_merge(store, keys))
-    return _run(writer, os.path.join(state_dir, "checkpoint"), once), store
+    return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), store
 
 
 def _sum(c: str) -> Column:
@@ -162,7 +162,7 @@ def upsert_stream(stream: DataFrame, state_dir: str, once: bool = True):
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(merge)
-    return _run(writer, os.path.join(state_dir, "checkpoint"), once), table
+    return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), table
 
 
 def read_current(table: CurrentTable) -> DataFrame:
@@ -201,4 +201,4 @@ def workbook_ingest_stream(spark: SparkSession, landing: str, state_dir: str,
             batch.unpersist()
 
     writer = files.writeStream.foreachBatch(ingest)
-    return _run(writer, os.path.join(state_dir, "checkpoint"), once), job
+    return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), job
