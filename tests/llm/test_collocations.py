@@ -58,7 +58,7 @@ def test_long_texts_are_read_in_stretches(spark, monkeypatch):
     class Told:
         value = None
     batch = pa.RecordBatch.from_pydict({"lang": [r[0] or "und" for r in rows], "text": [r[1] for r in rows]})
-    Told.value = collocations.np.zeros((5, 4), collocations.np.uint8)
+    Told.value = collocations.zlib.compress(bytes(5 * 4))  # tables in which every phrase is found
     counts = Counter()
     for part in collocations._count_texts(Told, 2, 5)([batch]):
         for row in part.to_pylist():

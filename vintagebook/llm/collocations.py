@@ -13,11 +13,12 @@ needless counting: a last reading counts the texts of the phrases found.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -73,6 +74,15 @@ def phrase_keys(words: np.ndarray, longest: int = LONGEST) -> Iterator[tuple[np.
         yield keys, whole
 
 
+def _told(context: SparkContext, tables: np.ndarray) -> Broadcast:
+    """The tables for tasks, packed: most of their bytes are alike."""
+    return context.broadcast(zlib.compress(tables.tobytes(), 1))
+
+
+def _unpacked(told: Broadcast, longest: int) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(told.value), np.uint8).reshape(longest, -1)
+
+
 def table_places(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys * _SPREAD >> np.uint64(64 - bits)).astype(np.int64)
 
@@ -109,7 +119,7 @@ def _count_active(tables: Broadcast, step: int, shards: int, bits: int, longest:
     for as many steps as there are shards.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = tables.value
+        since = _unpacked(tables, longest)
         for batch in batches:
             for data in batch.column("words"):
                 words = np.frombuffer(data.as_buffer(), np.uint64)
@@ -148,7 +158,7 @@ def frequent_phrases(blocks: DataFrame, least_count: int = LEAST_COUNT, shards:
     tables = np.full((longest, 1 << bits), NEVER, np.uint8)
     running, step, last_change = None, 0, 0
     while step < last_change + shards:
-        told = context.broadcast(tables)
+        told = _told(context, tables)
         counts = blocks.where(F.col("shard") == step % shards).select("words").mapInArrow(
             _count_active(told, step, shards, bits, longest), "key long, length byte, begun short, n long")
         counts = counts if running is None else counts.unionByName(running)
@@ -160,7 +170,7 @@ def frequent_phrases(blocks: DataFrame, least_count: int = LEAST_COUNT, shards:
         for length, places in _new_places(reached, tables, bits):
             tables[length - 1][places] = step
             last_change = step
-        told.unpersist()
+        told.destroy()
     return tables
 
 
@@ -181,7 +191,7 @@ def _new_places(reached: DataFrame, tables: np.ndarray, bits: int) -> Iterator[t
 def _count_texts(tables: Broadcast, bits: int, longest: int):
     """Count the texts of the phrases that the tables have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = {}
+        hashes, since = {}, _unpacked(tables, longest)
         for batch in slices(batches):
             for lang, texts in _by_language(batch).items():
                 known = hashes.setdefault(lang, _hasher(lang))
@@ -190,18 +200,18 @@ def _count_texts(tables: Broadcast, bits: int, longest: int):
                     for tokens in _tokens(text):
                         carried += tokens
                         if len(carried) > WORDS_AT_ONCE:
-                            yield from count(lang, carried, known, False)
+                            yield from count(lang, carried, known, since, False)
                             carried = [t for t in carried if t][1 - longest:]
                     carried.append(b"\n")
-                yield from count(lang, carried, known, True)
+                yield from count(lang, carried, known, since, True)
 
-    def count(lang: str, tokens: list[bytes], known: Remembered, last: bool) -> Iterator[pa.RecordBatch]:
+    def count(lang: str, tokens: list[bytes], known: Remembered, since: np.ndarray, last: bool) -> Iterator[pa.RecordBatch]:
         words = _coded(tokens, known)
         where = np.flatnonzero(words != GAP)
         words = words[where]
         starts = len(words) if last else max(0, len(words) - longest + 1)  # later ones are carried on
         for length, (keys, whole) in enumerate(phrase_keys(words, longest), 1):
-            found = whole & (tables.value[length - 1][table_places(keys, bits)] != NEVER)
+            found = whole & (since[length - 1][table_places(keys, bits)] != NEVER)
             found[starts:] = False
             at = np.flatnonzero(found)
             _, first, n = np.unique(keys[at], return_index=True, return_counts=True)
@@ -222,10 +232,12 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, shards: int =
     path = fresh_dir(docs.sparkSession, "word-hashes")
     texts.mapInArrow(_hash_words(shards), "shard int, lang string, n long, words binary").write.partitionBy("shard").parquet(path)
     blocks = docs.sparkSession.read.schema("lang string, n long, words binary, shard int").parquet(path)
-    tables = docs.sparkSession.sparkContext.broadcast(frequent_phrases(blocks, least_count, shards, longest, bits))
+    tables = _told(docs.sparkSession.sparkContext, frequent_phrases(blocks, least_count, shards, longest, bits))
     counted = (texts.mapInArrow(_count_texts(tables, bits, longest), "lang string, phrase string, words int, n long")
                .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count))
-    return checkpointed(counted), blocks.groupBy("lang").agg(F.sum("n").alias("n"))
+    counted = checkpointed(counted)
+    tables.destroy()
+    return counted, blocks.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def collocations(docs: DataFrame, top: int = 2000, least_count: int = LEAST_COUNT, shards: int = SHARDS,
