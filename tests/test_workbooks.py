@@ -111,3 +111,20 @@ def test_spark_decoding_matches_a_plain_loop(spark, data_root):
     job.ingest(files)
     assert job.rows().count() == len(expected_rows)
     assert isinstance(job.rows().first().cargado_en, dt.datetime)
+
+
+def test_rows_leave_in_batches_and_damaged_sheets_give_none(spark, monkeypatch):
+    header = [(h, "inline") for h in HEADERS]
+    rows = [[(str(n), "n"), *[("x", "inline")] * (len(HEADERS) - 1)] for n in range(2500)]
+    content = make_xlsx([("cartera", [header, *rows])])
+    place = content.rindex(b"<row r=\"2400\">")
+    damaged = content[:place + 30] + b"<" + content[place + 31:]  # made-up damage near the end of the sheet
+    monkeypatch.setattr(workbooks, "ROWS_AT_ONCE", 1000)
+    assert [len(records) for records in workbooks._decode_file(content)] == [1000, 1000, 500]
+    assert [records[0][0] for records in workbooks._decode_file(damaged)] == ["row", "row", "bad"]
+    files = spark.createDataFrame([(f"{n}.xlsx", dt.datetime(2024, 1, 1), damaged if n == 3 else content) for n in range(4)],
+                                  "path string, modification_time timestamp, content binary")
+    job = WorkbookIngest(spark, fresh_dir(spark, "wb-damaged"))
+    job.ingest(files.coalesce(1))
+    assert {(r.path, r["count"]) for r in job.rows().groupBy("path").count().collect()} == {(f"{n}.xlsx", 2500) for n in range(3)}
+    assert [r.path for r in job.quarantine().collect()] == ["3.xlsx"]
