@@ -277,3 +277,14 @@ def test_tagger_learns_and_windows_are_reconciled():
     assert hits > 0.8 * sum(len(b) for _, b in tests)
     cut = [(50, 64, 1, False, True), (60, 90, 1, True, False), (10, 20, 0, False, False), (15, 18, 2, False, False)]
     assert char_tagger.reconcile(cut) == [(10, 20, 0), (50, 90, 1)]
+
+
+def test_alike_rows_spread_over_packing_groups(spark, monkeypatch):
+    """Rows without an id and with the same text must not meet in one task."""
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    docs = spark.range(2000).selectExpr("cast(null as long) as doc_id", "'same words' as text").repartition(4)
+    rows = packing.pack_documents(docs, vocabulary_file("word_bpe_49k.json"), capacity=30).collect()
+    groups = defaultdict(int)
+    for r in rows:
+        groups[r.sequence_id // 2 % 20] += 1
+    assert len(rows) == 2000 and len(groups) == 20 and max(groups.values()) < 200

@@ -213,11 +213,13 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS) -
 
     The pieces of a sequence lie one after another from offset 0, ``capacity``
     tokens at most. Ids of sequences are distinct but not gapless.
-    ``n_documents`` sets the number of groups packed on their own.
+    ``n_documents`` sets the number of groups packed on their own. ``pieces``
+    must be stored, so that reading it again gives its rows in the same order.
     """
     groups = max(1, -(-n_documents // GROUP_PIECES))
     names = [c.split()[0] for c in PIECES.format(id="x").split(", ")]
-    grouped = pieces.select(*names, F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(groups)).alias("pack_group"))
+    # By place, not by content, so that rows alike in everything spread as well.
+    grouped = pieces.select(*names, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).alias("pack_group"))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([(c, "ascending") for c in ("length", "doc_id", "ids_crc32", "piece")])
