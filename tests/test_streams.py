@@ -5,6 +5,7 @@ import datetime
 import pytest
 
 from vintagebook.session import fresh_dir
+from vintagebook.sources.store import VersionedTable
 from vintagebook.streaming import jobs
 
 LOADED = datetime.datetime(2024, 3, 1)
@@ -60,3 +61,21 @@ def test_results_are_empty_before_anything_landed(spark, landing, run, read):
     _, store = run(jobs.snapshot_stream(spark, landing), fresh_dir(spark, "state-test"))
     result = read(store)
     assert result.columns and result.isEmpty()
+
+
+@pytest.mark.parametrize("run, read", [
+    (jobs.vintage_cells_stream, jobs.read_vintage_cells),
+    (jobs.channel_volume_stream, VersionedTable.read),
+    (jobs.branch_ranking_stream, jobs.read_branch_ranking),
+    (jobs.upsert_stream, jobs.read_current),
+])
+def test_a_restart_gives_what_one_run_gives(spark, landing, run, read):
+    def result(state):
+        _, store = run(jobs.snapshot_stream(spark, landing), state)
+        return sorted(map(tuple, read(store).collect()), key=repr)
+    stopped = fresh_dir(spark, "state-test")
+    land(spark, landing, (1, "2024-02-29", "031-060", "100"), (2, "2024-02-29", "000-000", "50"))
+    before = result(stopped)
+    land(spark, landing, (3, "2024-02-29", "061-090", "10"), (1, "2024-03-31", "000-000", "90"), (4, "2024-03-31", None, "5"))
+    after = result(stopped)
+    assert before and after != before and after == result(stopped) == result(fresh_dir(spark, "state-test"))

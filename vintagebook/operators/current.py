@@ -48,15 +48,6 @@ def current_rows(raw: DataFrame) -> DataFrame:
     return reduce_current(dated.select(*CURRENT_COLUMNS))
 
 
-def merge_current(current: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """Merge a new load into an existing current table."""
-    dated, _ = split_dated(new_rows)
-    incoming = dated.select(*CURRENT_COLUMNS)
-    if current is None:
-        return reduce_current(incoming)
-    return reduce_current(current.select(*CURRENT_COLUMNS).unionByName(incoming))
-
-
 def latest_raw_per_loan(raw: DataFrame) -> DataFrame:
     """Each loan's current row at its greatest readable closing date.
 

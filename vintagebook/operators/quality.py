@@ -32,13 +32,6 @@ def with_reasons(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reasons", F.filter(listed, lambda x: x.isNotNull()))
 
 
-def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with their reasons)."""
-    tagged = with_reasons(raw)
-    failed = F.size("reasons") > 0
-    return tagged.where(~failed).drop("reasons"), tagged.where(failed)
-
-
 def audit_flags(raw: DataFrame) -> dict[str, Column]:
     """Per-row dirty-value tests counted by the audit."""
     amount = amounts.parse_amount(raw["saldo_capital_total"])
