@@ -275,6 +275,14 @@ def test_tagger_learns_and_windows_are_reconciled():
     found = personal_data.tag_texts([t for t, _ in tests], tagger)
     hits = sum(len(set(a) & set(b)) for a, (_, b) in zip(found, tests))
     assert hits > 0.8 * sum(len(b) for _, b in tests)
+    # Most of what the patterns miss is added, and little else.
+    missed = added = right = 0
+    for (text, labelled), tagged in zip(tests, found):
+        base = personal_data.base_spans(text)
+        wanted = {s for s in labelled if not any(a < s[1] and s[0] < b for a, b, _ in base)}
+        new = set(personal_data.all_spans(text, base, tagged)) - set(base)
+        missed, added, right = missed + len(wanted), added + len(new), right + len(new & wanted)
+    assert missed > 40 and right > 0.6 * missed and right > 0.8 * added
     cut = [(50, 64, 1, False, True), (60, 90, 1, True, False), (10, 20, 0, False, False), (15, 18, 2, False, False)]
     assert char_tagger.reconcile(cut) == [(10, 20, 0), (50, 90, 1)]
 
