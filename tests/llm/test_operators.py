@@ -182,6 +182,21 @@ def test_shards_are_even_and_few_documents_move(spark, docs, none):
     assert sharding.shard_documents(none, 3).count() == 0
 
 
+def test_rows_of_one_ring_cell_are_ranked_in_parts(spark, monkeypatch):
+    ranked, parts = sharding.ranks_in_cells, []
+
+    def watched(rows):
+        parts.extend(rows.groupBy("cell", "part").count().collect())
+        return ranked(rows)
+    monkeypatch.setattr(sharding, "ranks_in_cells", watched)
+    alike = spark.range(4000).selectExpr("if(id % 4 = 0, id, if(id % 4 = 1, null, 7)) as doc_id", "'same words' as text")
+    slots = defaultdict(list)
+    for r in sharding.shard_documents(alike, 5).collect():
+        slots[r.shard].append(r.slot)
+    assert len(slots) == 5 and all(sorted(s) == list(range(800)) for s in slots.values())
+    assert max(r["count"] for r in parts) < 2 * 2000 / sharding.PARTS + 10
+
+
 def test_preference_prompt_is_the_common_prefix(spark):
     turns = [(1, "chosen", 0, "user", "Hi"), (1, "rejected", 0, "user", "Hi"), (1, "chosen", 1, "assistant", "Good"),
              (1, "rejected", 1, "assistant", "Bad"), (2, "chosen", 0, None, None)]  # made up

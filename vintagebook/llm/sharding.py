@@ -9,7 +9,8 @@ change in the number of shards moves few documents between the old ones.
 The ring is cut into a fixed number of equal cells. Spark counts documents per
 cell; from those counts alone (at most ``CELLS`` rows, whatever the corpus) the
 driver works out which stretch of each cell goes to which shard. Ranks inside a
-cell then place each document, so no shard is ever gathered in one task.
+cell then place each document, so no shard is ever gathered in one task. Nor is a
+cell: its rows are dealt to parts, and ranks of a part go on from the part before.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vintagebook.llm.common import checkpointed
+
 CELL_BITS = 16
 CELLS = 1 << CELL_BITS
 VIRTUAL_NODES = 128
+PARTS = 32  # of a cell, for ranking
 
 STRETCHES = "cell int, first_rank long, end_rank long, shard int, first_slot long"
 
@@ -83,6 +87,16 @@ def place(counts: Iterable[tuple[int, int]], shards: int,
     return placed
 
 
+def ranks_in_cells(rows: DataFrame) -> DataFrame:
+    """``rows`` with their ``rank`` in their cell, from 0: part by part, and in a
+    part in order of the ring."""
+    in_part = Window.partitionBy("cell", "part").orderBy("ring", "doc_id", "text_crc32", "size")
+    sizes = rows.groupBy("cell", "part").agg(F.count(F.lit(1)).alias("n"))
+    before = sizes.select("cell", "part", (F.sum("n").over(Window.partitionBy("cell").orderBy("part")) - F.col("n")).alias("before"))
+    return (rows.withColumn("rank", F.row_number().over(in_part) - F.lit(1)).join(before, ["cell", "part"])
+            .withColumn("rank", F.col("rank") + F.col("before")).drop("part", "before"))
+
+
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text",
                     virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
     """Give every row of ``docs`` a shard and a place in it.
@@ -92,8 +106,8 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     gaps. Shard sizes in rows differ by at most one.
 
     A null text counts as empty. Rows without an id are spread by their text.
-    Rows that repeat an id each get their own slot. An empty table gives an
-    empty result.
+    Rows that repeat an id each get their own slot, however many they are. An
+    empty table gives an empty result.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -101,15 +115,15 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     doc_id = docs[id_col]
     ring = F.when(doc_id.isNull(), F.xxhash64(text)).otherwise(F.xxhash64(doc_id))
     cell = F.shiftrightunsigned(ring, 64 - CELL_BITS).cast("int")
-    counts = docs.groupBy(cell.alias("cell")).count().collect()  # at most CELLS rows
+    # Stored once: the parts depend on the order in which rows are read.
+    rows = checkpointed(docs.select(
+        doc_id.alias("doc_id"), ring.alias("ring"), cell.alias("cell"),
+        F.pmod(F.monotonically_increasing_id(), F.lit(PARTS)).cast("int").alias("part"),
+        (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32")))
+    counts = rows.groupBy("cell").count().collect()  # at most CELLS rows
     stretches = docs.sparkSession.createDataFrame(
         place([(r["cell"], r["count"]) for r in counts], shards, virtual_nodes), STRETCHES)
-
-    rows = docs.select(doc_id.alias("doc_id"), ring.alias("ring"), cell.alias("cell"),
-                       (F.octet_length(text) + F.lit(8)).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"))
-    in_cell = Window.partitionBy("cell").orderBy("ring", "doc_id", "text_crc32", "size")
-    ranked = rows.withColumn("rank", F.row_number().over(in_cell) - F.lit(1))
+    ranked = ranks_in_cells(rows)
     to = F.broadcast(stretches.withColumnRenamed("cell", "its_cell"))  # bounded by CELLS and shards
     return (ranked.join(to, (F.col("cell") == F.col("its_cell"))
                         & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
