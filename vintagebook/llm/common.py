@@ -12,6 +12,7 @@ from vintagebook.session import shared_dir, ship_package
 from vintagebook.sources.tables import read_table
 
 ROWS_AT_ONCE = 256
+BYTES_AT_ONCE = 1 << 25
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,11 +41,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that few texts are Python objects at any time."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that few texts are Python objects at any time: at
+    most ``rows``, and ``size`` bytes unless a single row has more."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            part = batch.slice(start, rows)
+            while part.num_rows > 1 and part.nbytes > size:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            start += part.num_rows
 
 
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -8,7 +8,6 @@ A text is kept if no rule rejects it, so the order changes the cost only.
 from __future__ import annotations
 
 import time
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -58,15 +57,16 @@ class Text:
             return 0
         repeated = np.zeros(n, bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
-        at = np.flatnonzero(repeated)  # equal hashes; now compare the words
-        windows = [tuple(self.words[i:i + WINDOW_WORDS]) for i in at]
-        found = Counter(windows)
-        covered = np.zeros(len(self.words) + 1, np.int64)
-        for i, w in zip(at, windows):
-            if found[w] > 1:
-                covered[i] += 1
-                covered[i + WINDOW_WORDS] -= 1
-        return int(np.count_nonzero(np.cumsum(covered[:-1]) > 0))
+        at = np.flatnonzero(repeated)  # equal hashes; now compare the words, by number
+        numbers: dict[bytes, int] = {}
+        words = np.fromiter((numbers.setdefault(w, len(numbers)) for w in self.words), np.int32, len(self.words))
+        at = at[np.lexsort([words[at + k] for k in range(WINDOW_WORDS)])]
+        same = np.all([words[at[1:] + k] == words[at[:-1] + k] for k in range(WINDOW_WORDS)], axis=0)
+        edges = np.zeros(len(words) + 1, np.int64)
+        found = np.unique(np.concatenate([at[1:][same], at[:-1][same]]))
+        edges[found] += 1
+        edges[found + WINDOW_WORDS] -= 1
+        return int(np.count_nonzero(np.cumsum(edges[:-1]) > 0))
 
 
 @dataclass(frozen=True)
