@@ -14,12 +14,13 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
 
 CHUNK_BYTES = 1 << 16
+SPREAD = 32  # tasks that a group of any size is dealt to
 MEMBERS_PER_TASK = 2000
 
 
@@ -161,11 +162,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     if its group has no other. An empty table gives an empty result.
     """
     texts = id_and_text(docs, id_col, text_col)
-    rows = checkpointed(fingerprints(docs, id_col, text_col, fingerprint))
+    # The members of a large group learn about it in several tasks.
+    rows = checkpointed(fingerprints(docs, id_col, text_col, fingerprint)).withColumn(
+        "spread", F.pmod(F.xxhash64("doc_id", "text_sha256"), F.lit(SPREAD)))
     key = ["n_bytes", "h1", "h2"]
-    groups = (rows.groupBy(*key).agg(F.max(F.struct("doc_id", "text_sha256")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
-              .select(*key, F.col("keep.doc_id").alias("keep_id"), F.col("keep.text_sha256").alias("keep_sha256"), "group_size"))
-    grouped = rows.join(groups, key)
+    whole = Window.partitionBy(*key)  # at most SPREAD rows each
+    groups = (rows.groupBy(*key, "spread").agg(F.max(F.struct("doc_id", "text_sha256")).alias("keep"), F.count(F.lit(1)).alias("n"))
+              .select(*key, "spread", F.max("keep").over(whole).alias("keep"), F.sum("n").over(whole).alias("group_size"))
+              .select(*key, "spread", F.col("keep.doc_id").alias("keep_id"), F.col("keep.text_sha256").alias("keep_sha256"), "group_size"))
+    grouped = rows.join(groups, [*key, "spread"]).drop("spread")
     members = (grouped.where("group_size > 1 and not (doc_id <=> keep_id and text_sha256 = keep_sha256)")
                .select("doc_id", "text_sha256", "keep_id", "keep_sha256", F.col("group_size").alias("n_members")))
     grouped = grouped.drop("keep_sha256")
