@@ -13,6 +13,7 @@ from vintagebook.sources.tables import read_table
 
 ROWS_AT_ONCE = 256
 BYTES_AT_ONCE = 1 << 25
+SPREAD = 32  # tasks that a group of any size is dealt to
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +95,17 @@ class Remembered(dict):
         return value
 
 
+def join_spread(rows: DataFrame, groups: DataFrame, key: str, by: str) -> DataFrame:
+    """``rows`` with the one row of ``groups`` that has their ``key``.
+
+    Rows that share a key meet it in up to ``SPREAD`` tasks, dealt out by the
+    column ``by``, so no key is a task of its own.
+    """
+    dealt = rows.withColumn("spread", F.pmod(F.xxhash64(by), F.lit(SPREAD)))
+    wanted = dealt.select(key, "spread").distinct().join(groups, key)  # at most SPREAD rows a key
+    return dealt.join(wanted, [key, "spread"]).drop("spread")
+
+
 def text_digest(text: Column) -> Column:
     """SHA-256 of a text; a null text reads as empty."""
     return F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256)

@@ -17,10 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
+from vintagebook.llm.common import SPREAD, checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
 
 CHUNK_BYTES = 1 << 16
-SPREAD = 32  # tasks that a group of any size is dealt to
 MEMBERS_PER_TASK = 2000
 
 

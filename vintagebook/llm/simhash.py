@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from vintagebook.llm.common import checkpointed, id_and_text, python_ready, slices, text_bytes, text_digest
+from vintagebook.llm.common import checkpointed, id_and_text, join_spread, python_ready, slices, text_bytes, text_digest
 from vintagebook.llm.components import components
 
 HASH_SEED = 42
@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
               .select("code", "least_id", F.coalesce("root", "code").alias("root")))
     first = F.min(F.struct(F.col("least_id").isNull().alias("no_id"), "least_id", "code"))
     named = rooted.groupBy("root").agg(first.alias("first"))
-    names = rooted.join(named, "root").select(
-        rooted["code"], F.col("first.least_id").alias("component_id"), (rooted["code"] == F.col("first.code")).alias("is_first"))
-    return rows.join(names, "code").select(
+    names = join_spread(rooted, named, "root", by="code").select(
+        "code", F.col("first.least_id").alias("component_id"), (F.col("code") == F.col("first.code")).alias("is_first"))
+    return join_spread(rows, names, "code", by="doc_id").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id",
         (F.col("is_first") & F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"), "text_sha256", "copies")
