@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagebook.llm.common import checkpointed
+from vintagebook.llm.common import SPREAD, checkpointed
 
 
 def _to_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link each node's neighbours to the smallest of them and itself.
 
     ``links`` (``a, b``) holds each node ``a`` with its neighbours ``b``. The
-    smallest is found by a plain aggregate, so a node with a third of all links
-    is no task of its own.
+    links of a node are dealt to up to ``SPREAD`` tasks, so a node with a third
+    of all links is no task of its own.
     """
-    least = links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    joined = links.join(least, "a")
+    dealt = links.withColumn("spread", F.pmod(F.xxhash64("b"), F.lit(SPREAD)))
+    whole = Window.partitionBy("a")  # at most SPREAD rows each
+    least = (dealt.groupBy("a", "spread").agg(F.min("b").alias("least"))
+             .withColumn("least", F.least(F.col("a"), F.min("least").over(whole))))
+    joined = dealt.join(least, ["a", "spread"])
     if larger_only:
         return joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return (joined.where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
