@@ -26,6 +26,7 @@ def test_parse_mixed_date(spark):
         "nan": None, "NaN": None, "": None, "   ": None, None: None, "2024-02-30": None,
         "00/00/0000": None, "pendiente": None, "#N/A": None, "31/02/2024": None,
         "sin fecha": None, "2024-01-15T10:00:00": None, "2024-1-5": None, "-45306": None,
+        "2024-01-5T": None, "2024-01- 5": None, "+202-01-05": None, "2024-0١-05": None,
     }
     got = one_col(spark, list(cases), dates.parse_mixed_date)
     assert dict(zip(cases, got)) == cases
@@ -49,7 +50,7 @@ def test_coerce_amount(spark):
         "abc": Decimal("0.00"), "N/D": Decimal("0.00"), "#VALUE!": Decimal("0.00"),
         "": Decimal("0.00"), None: Decimal("0.00"), "Infinity": Decimal("0.00"),
         "12345678901234567": Decimal("0.00"), "1234567890123456": Decimal("1234567890123456.00"),
-        "1e20": Decimal("0.00"),
+        "1e20": Decimal("0.00"), "1١2": Decimal("0.00"), "5.": Decimal("5.00"), "\u30007": Decimal("7.00"), "1-2": Decimal("0.00"),
     }
     got = one_col(spark, list(cases), amounts.coerce_amount)
     assert dict(zip(cases, got)) == cases

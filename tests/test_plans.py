@@ -32,3 +32,10 @@ def test_report_rows_come_from_one_checkpointed_scan(spark, data_root):
     rows = common.report_rows(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_of(rows)
     assert "loan_snapshots" not in plan
+
+
+def test_filters_on_age_do_not_parse_dates_again(spark, data_root):
+    raw = read_snapshots(spark, os.path.join(data_root, "sf0.001"))
+    plan = plan_of(enrich.enrich_snapshots(raw).where("cohort is not null and age between 0 and 24").select("cohort", "age"))
+    filters = [line for line in plan.split("\n") if "Filter (" in line]
+    assert filters and not any("fecha_cierre" in line or "mes_apertura" in line for line in filters)
