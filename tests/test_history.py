@@ -4,6 +4,7 @@ test, with answers worked out by hand."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from vintagebook.operators import enrich, history, quality, report
 from vintagebook.plans.quality import CurrentTable, write_quarantine_split
@@ -103,3 +104,11 @@ def test_heat_scores_of_reached_cells(spark):
     scores = {(r.band, r.cohort, r.age): r.score for r in report.heat_scores(masked).collect()}
     assert [scores["30-150", JAN, age] for age in range(8)] == [None, None, None, 0, 0.5, 0.25, 1, None]
     assert [scores["8-90", JAN, age] for age in (2, 3, 4)] == [None, 0.5, 0.5] and scores["8-90", FEB, 3] is None
+
+
+def test_the_quarantine_split_sorts_no_rows(spark, monkeypatch):
+    raw = spark.createDataFrame([], RAW_SCHEMA)
+    folders = []
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *columns: folders.append(columns) or self)
+    write_quarantine_split(raw, fresh_dir(spark, "split-test"))
+    assert not folders  # a partitioned write sorts by its folders first

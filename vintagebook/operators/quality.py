@@ -26,10 +26,13 @@ def failure_flags(raw: DataFrame) -> dict[str, Column]:
 
 
 def with_reasons(raw: DataFrame) -> DataFrame:
-    """Add ``reasons``: the failed checks of each row, in a fixed order."""
+    """Add ``reasons``: the failed checks of each row, in a fixed order.
+
+    As the column of a generator, they are found once a row, filters on them included.
+    """
     flags = failure_flags(raw)
     listed = F.array(*[F.when(flags[r], F.lit(r)) for r in QUARANTINE_REASONS])
-    return raw.withColumn("reasons", F.filter(listed, lambda x: x.isNotNull()))
+    return raw.select("*", F.explode(F.array(F.array_compact(listed))).alias("reasons"))
 
 
 def audit_flags(raw: DataFrame) -> dict[str, Column]:
