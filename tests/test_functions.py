@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vintagebook.functions import amounts, dates, formatting, text
+from vintagebook.operators.enrich import enrich_snapshots
 
 D = dt.date
 
@@ -98,3 +99,13 @@ def test_parse_percent(spark):
              "12.34%": 12.34, "NaN": None, None: None}
     got = one_col(spark, list(cases), formatting.parse_percent)
     assert dict(zip(cases, got)) == cases
+
+
+def test_enriching_parses_dates_in_compiled_code(spark):
+    """A lambda would leave each row's dates to Spark's interpreter, which is several times slower."""
+    raw = spark.createDataFrame([(1, "PR", "Centro", "Chatbot", " 45306", "31/01/2024", "000-000", " 5 ")], (
+        "numero_credito long, uen string, nombre_sucursal string, origen string, mes_apertura string, "
+        "fecha_cierre string, bucket string, saldo_capital_total string"))
+    rows = enrich_snapshots(raw)
+    assert "lambda" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.select("open_date", "close_date", "balance").first() == (D(2024, 1, 15), D(2024, 1, 31), Decimal("5.00"))

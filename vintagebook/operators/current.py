@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagebook.functions.dates import parse_mixed_date
+from vintagebook.functions.dates import parse_stripped_date
+from vintagebook.functions.text import strip
 
 CURRENT_COLUMNS = ("numero_credito", "close_date", "uen", "nombre_sucursal", "origen",
                    "mes_apertura", "fecha_cierre", "bucket", "saldo_capital_total",
@@ -23,7 +24,9 @@ _PAYLOAD = ("cargado_en", "archivo", "uen", "nombre_sucursal", "origen",
 
 
 def with_close_date(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("close_date", parse_mixed_date(F.col("fecha_cierre")))
+    """``raw`` with its ``close_date``, parsed once a row, filters on it included."""
+    stripped = raw.withColumn("close_text", strip(F.col("fecha_cierre")))
+    return stripped.select("*", F.explode(F.array(parse_stripped_date(F.col("close_text")))).alias("close_date")).drop("close_text")
 
 
 def split_dated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
