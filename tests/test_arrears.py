@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vintagebook.operators import arrears, effects, intervals, known, overlap
+from vintagebook.operators import arrears, effects, intervals, known, overlap, scorecard
 from vintagebook.operators.enrich import enrich_snapshots
 
 JAN, FEB, MAR, APR = "2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30"
@@ -118,3 +118,11 @@ def test_a_new_file_meets_the_stored_summaries(spark):
         ("a", "b", 3000, 3000, 2000), ("a", "c", 3000, 3000, 0), ("b", "c", 3000, 3000, 0)]
     new, old = sketches.where("archivo = 'c'"), sketches.where("archivo <> 'c'")
     assert overlap.loan_overlap(new, old).count() == 2
+
+
+def test_scorecard_reads_the_closing_rows_once(spark, loans):
+    register = spark.createDataFrame([(1, "Nomina", 12)], "numero_credito long, producto string, plazo_meses int")
+    opened = scorecard.opened_loans(loans, register, last_age=3)
+    assert "InMemoryTableScan" not in opened._jdf.queryExecution().toString()  # the closing rows are cached here
+    got = {r.numero_credito: (r.part, r.in_arrears, round(float(np.expm1(r.amount))), r.product) for r in opened.collect()}
+    assert got == {1: ("test", True, 110, "NOMINA"), 2: ("test", False, 50, "nan"), 4: ("test", True, 30, "nan")}

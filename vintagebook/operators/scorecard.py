@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from vintagebook import config
 from vintagebook.functions import text
 from vintagebook.operators.arrears import current
-from vintagebook.operators.history import LATEST_LOAD, latest_rows
+from vintagebook.operators.history import LATEST_LOAD
+from vintagebook.session import shared_dir
 
 LAST_AGE = 6
 TEST_COHORTS = 12
@@ -30,11 +31,15 @@ def opened_loans(enriched: DataFrame, register: DataFrame, last_age: int = LAST_
     """
     rows = current(enriched.select("numero_credito", "close_date", "cohort", "age", "unit", "branch", "origin",
                                    "bucket", "balance", "is_30_150", *LATEST_LOAD))
-    first = latest_rows(rows.where("age = 0"), ("numero_credito",), ("close_date", *LATEST_LOAD))
-    later = rows.groupBy("numero_credito").agg(
-        F.coalesce(F.bool_or(F.when(F.col("age").between(1, last_age), F.col("is_30_150"))), F.lit(False)).alias("fell"))
-    latest = rows.agg(F.trunc(F.max("close_date"), "month")).scalar()
-    loans = first.join(later, "numero_credito").join(register.select(
+    at_opening = F.struct("cohort", "unit", "branch", "origin", "bucket", "balance")
+    shared_dir(enriched.sparkSession)
+    # All that follows starts from these few columns of each loan, so the closing rows are read once.
+    seen = rows.groupBy("numero_credito").agg(
+        F.max_by(at_opening, F.when(F.col("age") == 0, F.col("close_date"))).alias("first"),
+        F.coalesce(F.bool_or(F.when(F.col("age").between(1, last_age), F.col("is_30_150"))), F.lit(False)).alias("fell"),
+        F.max("close_date").alias("last_close")).checkpoint()
+    latest = seen.agg(F.trunc(F.max("last_close"), "month")).scalar()
+    loans = seen.where("first is not null and numero_credito is not null").select("numero_credito", "first.*", "fell").join(register.select(
         "numero_credito", text.normalize_unit(F.col("producto")).alias("product"), F.col("plazo_meses").cast("string").alias("term")),
         "numero_credito", "left").withColumn("in_arrears", F.when(F.add_months("cohort", last_age) <= latest, F.col("fell")))
     cohorts = loans.where("in_arrears is not null").select("cohort").distinct()  # as many rows as calendar months
