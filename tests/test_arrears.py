@@ -1,5 +1,6 @@
 """Arrears reports against values worked out by hand, on made-up loans."""
 
+import math
 from datetime import date
 from itertools import combinations
 
@@ -126,3 +127,12 @@ def test_scorecard_reads_the_closing_rows_once(spark, loans):
     assert "InMemoryTableScan" not in opened._jdf.queryExecution().toString()  # the closing rows are cached here
     got = {r.numero_credito: (r.part, r.in_arrears, round(float(np.expm1(r.amount))), r.product) for r in opened.collect()}
     assert got == {1: ("test", True, 110, "NOMINA"), 2: ("test", False, 50, "nan"), 4: ("test", True, 30, "nan")}
+
+
+def test_draws_count_each_loan_as_the_poisson_distribution_says():
+    hashes = np.random.default_rng(7).integers(-2**63, 2**63 - 1, 500)
+    counts = intervals.loan_weights(hashes, 1998)
+    assert counts.shape == (500, 1998)
+    for k in range(5):
+        assert abs((counts == k).mean() - math.exp(-1) / math.factorial(k)) < 0.002
+    assert np.array_equal(intervals.loan_weights(hashes[100:110], 1998), counts[100:110])

@@ -21,28 +21,37 @@ from vintagebook.session import ship_package
 
 DRAWS = 2000
 DRAWS_TOGETHER = 500
-ROWS_TOGETHER = 1024
+ROWS_TOGETHER = 32  # their draws stay in the processor's cache, and numpy multiplies so few in one thread
 CELLS_HELD = 400  # sums that a task holds before it hands them on
 MEASURES = ("balance", "balance_30_150", "balance_8_90")
 
 
-def _poisson_table() -> np.ndarray:
-    """The count that each 16-bit number stands for."""
+def _first_numbers() -> list[np.uint16]:
+    """The first 16-bit number that stands for a count of 1, of 2, and so on."""
     shares = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(9)])
-    return np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.float64)
+    counts = np.searchsorted(shares, (np.arange(1 << 16) + 0.5) / (1 << 16))
+    return [np.uint16(np.searchsorted(counts, k)) for k in range(1, counts[-1] + 1)]
 
 
 def loan_weights(hashes: np.ndarray, draws: int) -> np.ndarray:
     """How often each loan counts in each draw. A 64-bit hash serves four draws."""
     turns = np.arange(1, -(-draws // 4) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     x = hashes.view(np.uint64)[:, None] + turns
-    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    x ^= x >> np.uint64(31)
-    return _POISSON[x.view(np.uint16)][:, :draws]
-
-
-_POISSON = _poisson_table()
+    shifted = np.empty_like(x)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        x ^= np.right_shift(x, np.uint64(shift), out=shifted)
+        if factor > 1:
+            x *= np.uint64(factor)
+    numbers = x.view(np.uint16)
+    # Comparing with each bound is quicker than looking every number up.
+    counts = (numbers >= _FIRST_NUMBERS[0]).view(np.uint8)
+    reached = np.empty(numbers.shape, np.bool_)
+    for first in _FIRST_NUMBERS[1:]:
+        counts += np.greater_equal(numbers, first, out=reached).view(np.uint8)
+    return counts[:, :draws].astype(np.float64)
+
+
+_FIRST_NUMBERS = _first_numbers()
 
 
 def _drawn_sums(draws: int):
