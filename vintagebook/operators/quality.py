@@ -87,4 +87,4 @@ def snapshot_quality_audit(raw: DataFrame) -> DataFrame:
 def dedupe_repeated(raw: DataFrame) -> DataFrame:
     """One row per distinct raw row, with how many copies it had."""
     cols = list(config.RAW_COLUMNS)
-    return raw.groupBy(*cols).agg(F.count("*").alias("copies"))
+    return dealt_by_loan(raw, raw.count()).groupBy(*cols).agg(F.count("*").alias("copies"))
