@@ -4,7 +4,9 @@ Re-delivered and late files replace earlier loads. The winner of a
 (loan, closing date) is the row with the latest load time, then the
 greatest file name; that choice is a ``max`` over a struct, an associative
 and idempotent aggregate, so merging loads in any order, in any batches,
-or twice, gives the same table, and Spark combines it map-side.
+or twice, gives the same table. Rows are dealt by loan before they are
+combined: few have a rival, so combining them earlier would only sort all
+rows once more.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ def split_dated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def reduce_current(dated: DataFrame) -> DataFrame:
     """Keep the winning row of each (loan, closing date)."""
     best = F.max(F.struct(*_PAYLOAD)).alias("r")
-    return (dated.groupBy("numero_credito", "close_date").agg(best)
+    return (dated.repartition("numero_credito").groupBy("numero_credito", "close_date").agg(best)
             .select("numero_credito", "close_date",
                     *[F.col(f"r.{c}").alias(c) for c in _PAYLOAD])
             .select(*CURRENT_COLUMNS))
