@@ -58,12 +58,12 @@ def latest_raw_per_loan(raw: DataFrame) -> DataFrame:
 
     The current row of the latest closing date is the maximum over
     (closing date, load time, file, ...) of all the loan's dated rows, so
-    one aggregation per loan — one shuffle, combined map-side — gives it
-    without first building the whole current table.
+    one aggregation per loan, after one shuffle, gives it without first
+    building the whole current table.
     """
     dated, _ = split_dated(raw)
     best = F.max(F.struct("close_date", *_PAYLOAD)).alias("r")
-    return (dated.groupBy("numero_credito").agg(best)
+    return (dated.repartition("numero_credito").groupBy("numero_credito").agg(best)
             .select("numero_credito", *[F.col(f"r.{c}").alias(c) for c in ("close_date", *_PAYLOAD)])
             .select(*CURRENT_COLUMNS))
 
