@@ -154,12 +154,8 @@ def upsert_stream(stream: DataFrame, state_dir: str, once: bool = True):
     table = CurrentTable(stream.sparkSession, os.path.join(state_dir, "table"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if not batch.isEmpty():
-                table.merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        if not batch.isEmpty():
+            table.merge(batch, batch_id)  # reads the batch once, so it needs no cache
 
     writer = stream.writeStream.foreachBatch(merge)
     return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), table
