@@ -1,6 +1,7 @@
 """Streams over closing files that land one after another, with values worked out by hand."""
 
 import datetime
+import os
 
 import pytest
 
@@ -79,3 +80,23 @@ def test_a_restart_gives_what_one_run_gives(spark, landing, run, read):
     land(spark, landing, (3, "2024-02-29", "061-090", "10"), (1, "2024-03-31", "000-000", "90"), (4, "2024-03-31", None, "5"))
     after = result(stopped)
     assert before and after != before and after == result(stopped) == result(fresh_dir(spark, "state-test"))
+
+
+@pytest.mark.parametrize("run, read", [
+    (jobs.vintage_cells_stream, jobs.read_vintage_cells),
+])
+def test_totals_are_kept_in_the_stored_table_alone_and_a_repeated_batch_counts_once(spark, landing, run, read):
+    state = fresh_dir(spark, "state-test")
+    for loan in (1, 2):
+        land(spark, landing, (loan, "2024-02-29", "031-060", "100"))
+
+    def result():
+        _, store = run(jobs.snapshot_stream(spark, landing), state)
+        return len(store.versions()), sorted(map(tuple, read(store).collect()), key=repr)
+    versions, once = result()
+    assert not os.path.exists(f"{state}/checkpoint/state")  # its files would grow with partitions, not with rows
+    commits = f"{state}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):  # as if the job had died just after it wrote the last batch
+        os.remove(f"{commits}/{name}")
+    assert result() == (versions + 1, once)

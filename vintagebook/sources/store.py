@@ -80,8 +80,9 @@ class VersionedTable:
         v = self.versions()
         return v[-1][0] if v else None
 
-    def read(self) -> DataFrame | None:
-        v = self.versions()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The newest version, or the newest one with a tag below ``before``."""
+        v = [x for x in self.versions() if before is None or x[0] < before]
         if not v:
             return None if self.schema is None else self.spark.createDataFrame([], self.schema)
         return self.spark.read.parquet(v[-1][1])

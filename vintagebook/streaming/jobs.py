@@ -2,17 +2,16 @@
 
 Closing files land as Parquet files in a folder; Spark's file source picks
 them up in modification-time order, ``max_files`` per micro-batch, and
-records in its checkpoint which files it has taken. Aggregations keep their
-running sums in Spark's state store (also checkpointed) and emit the groups
-that changed in each batch; ``foreachBatch`` merges those rows into a
-stored, versioned table. A re-executed batch emits the same rows again and
-the merge replaces whole groups, so replays are harmless.
+records in its checkpoint which files it has taken. Aggregations sum each
+batch by itself and add its few rows to the stored, versioned table, under the
+batch's number. A re-executed batch starts again from the version before it,
+so replays are harmless.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +30,7 @@ RAW_SCHEMA = (
     "saldo_capital_total string, archivo string, cargado_en timestamp"
 )
 KEPT_VERSIONS = 3  # of a result table, for readers that are still on an earlier one
+DELINQUENT = {"balance_30_150": "delinquent_30_150", "balance_8_90": "delinquent_8_90"}
 BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -51,46 +51,46 @@ def run_stream(writer, checkpoint: str, once: bool = True):
     return query
 
 
-def keyed_merge(store: VersionedTable, keys: tuple[str, ...]):
-    """A foreachBatch function replacing the stored rows of changed keys."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            prev = store.read()
-            changed = batch.select(*keys)
-            # Null-safe, so groups with a null key (such as a null age) are replaced too.
-            same = [prev[k].eqNullSafe(changed[k]) for k in keys]
-            kept = prev.join(changed, reduce(lambda a, b: a & b, same), "left_anti")
-            store.write(kept.unionByName(batch), batch_id)
-        finally:
-            batch.unpersist()
-    return merge
+def add_to_stored(store: VersionedTable, total: Callable[[DataFrame], DataFrame]):
+    """A foreachBatch function adding the totals of a batch to the stored ones."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        stored = store.read(before=batch_id)
+        store.write(total(stored.unionByName(total(batch))), batch_id)
+    return add
 
 
-def stream_aggregate(stream: DataFrame, keys: tuple[str, ...], aggs: list[Column],
+def stream_aggregate(rows: DataFrame, keys: tuple[str, ...], aggs: list[Column],
                      state_dir: str, once: bool = True):
-    """Keep ``aggs`` per ``keys`` of a stream in a stored table."""
-    agg = stream.groupBy(*keys).agg(*aggs)
-    store = VersionedTable(stream.sparkSession, os.path.join(state_dir, "table"),
-                           schema=agg.schema, keep=KEPT_VERSIONS)
-    writer = agg.writeStream.outputMode("update").foreachBatch(keyed_merge(store, keys))
+    """Keep ``aggs`` per ``keys`` of a stream in a stored table.
+
+    Totals are totalled again as batches arrive, so each of ``aggs`` is a sum,
+    greatest or least value, named as the column it is taken from.
+    """
+    def total(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(*aggs)
+
+    store = VersionedTable(rows.sparkSession, os.path.join(state_dir, "table"),
+                           schema=total(rows).schema, keep=KEPT_VERSIONS)
+    writer = rows.writeStream.foreachBatch(add_to_stored(store, total))
     return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), store
 
 
 def _sum(c: str) -> Column:
-    return F.sum(c).cast(config.SUM_TYPE)
+    return F.sum(c).cast(config.SUM_TYPE).alias(c)
+
+
+def _count(c: str) -> Column:
+    return F.sum(c).alias(c)
 
 
 def vintage_cells_stream(stream: DataFrame, state_dir: str, once: bool = True):
     """Cells per unit, cohort and age 0..24, every row counted on arrival."""
     rows = enrich.enrich_snapshots(stream).where(
-        F.col("cohort").isNotNull() & F.col("age").between(0, config.MAX_AGE))
+        F.col("cohort").isNotNull() & F.col("age").between(0, config.MAX_AGE)).withColumnsRenamed(
+        {"balance": "exposure", **DELINQUENT})
     return stream_aggregate(
         rows, ("unit", "cohort", "age"),
-        [_sum("balance").alias("exposure"), _sum("balance_30_150").alias("delinquent_30_150"),
-         _sum("balance_8_90").alias("delinquent_8_90"), F.count("*").alias("operations")],
+        [_sum("exposure"), _sum("delinquent_30_150"), _sum("delinquent_8_90"), _count("operations")],
         state_dir, once)
 
 
@@ -104,21 +104,18 @@ def read_vintage_cells(store: VersionedTable) -> DataFrame:
 
 def channel_volume_stream(stream: DataFrame, state_dir: str, once: bool = True):
     """Balance and rows per unit, cohort and channel at every age."""
-    rows = enrich.enrich_snapshots(stream).where(F.col("cohort").isNotNull())
-    return stream_aggregate(rows, ("unit", "cohort", "channel"),
-                            [_sum("balance").alias("balance"), F.count("*").alias("rows")],
-                            state_dir, once)
+    rows = enrich.enrich_snapshots(stream).where(F.col("cohort").isNotNull()).withColumnRenamed("operations", "rows")
+    return stream_aggregate(rows, ("unit", "cohort", "channel"), [_sum("balance"), _count("rows")], state_dir, once)
 
 
 def closing_month_stream(stream: DataFrame, state_dir: str, once: bool = True):
     """Size and delinquency per closing month; late files update past months."""
     rows = (enrich.enrich_snapshots(stream).where(F.col("close_date").isNotNull())
-            .withColumn("close_month", month_start(F.col("close_date"))))
+            .withColumn("close_month", month_start(F.col("close_date")))
+            .withColumnsRenamed({"operations": "rows", **DELINQUENT}))
     return stream_aggregate(
         rows, ("close_month",),
-        [F.count("*").alias("rows"), _sum("balance").alias("balance"),
-         _sum("balance_30_150").alias("delinquent_30_150"),
-         _sum("balance_8_90").alias("delinquent_8_90")],
+        [_count("rows"), _sum("balance"), _sum("delinquent_30_150"), _sum("delinquent_8_90")],
         state_dir, once)
 
 
@@ -138,9 +135,8 @@ def branch_ranking_stream(stream: DataFrame, state_dir: str, once: bool = True):
     rows = rows.withColumn("age", F.when(age.between(0, config.MAX_AGE), age).cast("int"))
     return stream_aggregate(
         rows, ("unit", "branch", "cohort", "age"),
-        [_sum("balance").alias("balance"), _sum("balance_30_150").alias("balance_30_150"),
-         _sum("balance_8_90").alias("balance_8_90"),
-         F.count("*").alias("operations"), F.max("close_date").alias("close_date")],
+        [_sum("balance"), _sum("balance_30_150"), _sum("balance_8_90"), _count("operations"),
+         F.max("close_date").alias("close_date")],
         state_dir, once)
 
 
