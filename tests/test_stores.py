@@ -1,5 +1,6 @@
 """Stored tables updated by jobs: current rows, incremental enrichment."""
 
+import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from vintagebook.plans.incremental import IncrementalEnrich
 from vintagebook.plans.quality import CurrentTable
 from vintagebook.session import fresh_dir
 from vintagebook.sources.tables import read_snapshots
+from vintagebook.streaming.jobs import RAW_SCHEMA
 
 
 def rows_of(df):
@@ -40,3 +42,19 @@ def test_incremental_enrich_over_runs_and_an_interrupted_run(spark, data_root):
     assert job.run(raw) > 0
     assert job.run(raw) == 0
     assert rows_of(job.read()) == expected
+
+
+def test_a_merge_writes_its_rows_to_the_table_only(spark):
+    path = fresh_dir(spark, "cur-test")
+    loaded = datetime.datetime(2024, 3, 1)
+    made_up = [(loan, "PR", "Centro", "Chatbot", "2024-01-15", closed, "000-000", "100", "a.xlsx", loaded)
+               for loan, closed in ((1, "2024-01-31"), (1, "2024-02-29"), (2, "45351"))]
+    store = CurrentTable(spark, path)
+    assert store.merge(spark.createDataFrame(made_up, RAW_SCHEMA)) == {"close_month=2024-01-01", "close_month=2024-02-01"}
+    assert os.listdir(path) == ["current"]
+    assert store.read().count() == 3
+    undated = [(3, *made_up[0][1:5], closed, *made_up[0][6:]) for closed in ("sin fecha", None)]
+    for _ in range(2):  # a repeated load is set aside once
+        assert store.merge(spark.createDataFrame(undated, RAW_SCHEMA)) == set()
+    assert spark.read.parquet(store.quarantine).count() == 2
+    assert store.read().count() == 3

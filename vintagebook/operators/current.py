@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagebook.functions.dates import parse_stripped_date
+from vintagebook.functions.dates import month_start, parse_stripped_date
 from vintagebook.functions.text import strip
 
 CURRENT_COLUMNS = ("numero_credito", "close_date", "uen", "nombre_sucursal", "origen",
@@ -40,11 +40,16 @@ def split_dated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def reduce_current(dated: DataFrame) -> DataFrame:
     """Keep the winning row of each (loan, closing date)."""
+    return current_by_month(dated).select(*CURRENT_COLUMNS)
+
+
+def current_by_month(dated: DataFrame) -> DataFrame:
+    """``reduce_current`` with each row's ``close_month``. A task's rows come in order of
+    it, so that a write into a folder for each month needn't sort them again."""
     best = F.max(F.struct(*_PAYLOAD)).alias("r")
-    return (dated.repartition("numero_credito").groupBy("numero_credito", "close_date").agg(best)
-            .select("numero_credito", "close_date",
-                    *[F.col(f"r.{c}").alias(c) for c in _PAYLOAD])
-            .select(*CURRENT_COLUMNS))
+    return (dated.withColumn("close_month", month_start(F.col("close_date"))).repartition("numero_credito")
+            .groupBy("close_month", "numero_credito", "close_date").agg(best)
+            .select("numero_credito", "close_date", *[F.col(f"r.{c}").alias(c) for c in _PAYLOAD], "close_month"))
 
 
 def current_rows(raw: DataFrame) -> DataFrame:

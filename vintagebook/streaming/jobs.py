@@ -151,7 +151,7 @@ def upsert_stream(stream: DataFrame, state_dir: str, once: bool = True):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            table.merge(batch, batch_id)  # reads the batch once, so it needs no cache
+            table.merge(batch, batch_id)  # reads few columns but once, so it needs no cache
 
     writer = stream.writeStream.foreachBatch(merge)
     return run_stream(writer, os.path.join(state_dir, "checkpoint"), once), table

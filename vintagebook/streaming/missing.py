@@ -10,13 +10,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vintagebook import config
 from vintagebook.functions.dates import month_start
 from vintagebook.operators import enrich
-from vintagebook.operators.history import LATEST_LOAD, latest_rows
 from vintagebook.plans.quality import CURRENT_SCHEMA, CurrentTable
 from vintagebook.sources.store import VersionedTable
 from vintagebook.streaming.jobs import run_stream
@@ -45,11 +44,11 @@ class MissingLoans:
             .select(F.to_date("last").alias("last_month"), F.to_date("missing").alias("missing_month"))
         paths = [stored[m] for m in sorted({*redo, *(following[m] for m in redo)})]
         rows = enrich.enrich_snapshots(self.spark.read.schema(CURRENT_SCHEMA).parquet(*paths)).select(
-            "numero_credito", month_start(F.col("close_date")).alias("month"), "close_date", "unit", "bucket", "balance", *LATEST_LOAD)
-        owed = latest_rows(rows, ("numero_credito", "month"), ("close_date", *LATEST_LOAD)).join(
-            F.broadcast(pairs), F.col("month") == F.col("last_month"))
-        seen = rows.select("numero_credito", F.col("month").alias("missing_month"))
-        missing = owed.join(seen, ["numero_credito", "missing_month"], "left_anti")
+            "numero_credito", month_start(F.col("close_date")).alias("last_month"), "close_date", "unit", "bucket", "balance")
+        # The loan's next row, if it has one in these months, tells whether it is in the next closing month.
+        by_date = Window.partitionBy("numero_credito").orderBy("close_date")
+        missing = (rows.withColumn("seen", F.lead("last_month").over(by_date)).join(F.broadcast(pairs), "last_month")
+                   .where("seen is null or seen > missing_month"))
         columns = [c.split()[0] for c in REPORTS.split(", ")]
         # A row without a loan for each month, so that a month without reports replaces its earlier ones too.
         self.reports.write(missing.select(*columns).unionByName(pairs, allowMissingColumns=True), batch_id)
@@ -71,6 +70,6 @@ def missing_loans_stream(stream: DataFrame, state_dir: str, once: bool = True):
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            table.merge(batch, batch_id)  # reads the batch once, so it needs no cache
+            table.merge(batch, batch_id)  # reads few columns but once, so it needs no cache
 
     return run_stream(stream.writeStream.foreachBatch(merge), os.path.join(state_dir, "checkpoint"), once), table
