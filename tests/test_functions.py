@@ -109,3 +109,13 @@ def test_enriching_parses_dates_in_compiled_code(spark):
     rows = enrich_snapshots(raw)
     assert "lambda" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.select("open_date", "close_date", "balance").first() == (D(2024, 1, 15), D(2024, 1, 31), Decimal("5.00"))
+
+
+def test_each_date_layout_is_searched_for_once(spark):
+    assert str(dates.parse_stripped_date(F.col("s"))).upper().count("RLIKE") == 3
+    forms = {"2024-02-29 23:59:59": "2024-02-29", "2024-02-30 10:00:00": None, "45351.75": "2024-02-29", "0045351": "2024-02-29",
+             "13/02/2024": "2024-02-13", "02/13/2024": "2024-02-13", "02/03/2024 08:00:00": "2024-02-03", "31/02/2024": None,
+             "1000": None, "1e5": None, "2024-2-29": None, "12/3-/2024": None}
+    rows = spark.createDataFrame(list(forms.items()), "s string, day string")
+    wrong = rows.where(~dates.parse_stripped_date(F.col("s")).cast("string").eqNullSafe(F.col("day")))
+    assert wrong.collect() == []
